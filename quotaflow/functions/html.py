@@ -24,10 +24,15 @@ from pyspark.sql import types as T
 from quotaflow.functions._workers import ship_by_value
 
 # A start or end tag whose attribute values may hold quoted '>' signs.
-TAG_PATTERN = r"""</?[A-Za-z][^\s/>]*(?:[^>"']|"[^"]*"|'[^']*')*>"""
+TAG_PATTERN = r"""</?[A-Za-z][^\s/>]*+(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
-# Elements whose content is raw text, or that need the full parser.
-_RAW_TEXT = r"(?i)<(script|style|textarea|title|xmp|iframe|noembed|noframes|noscript|plaintext)\b"
+# Elements whose content is raw text; a fragment holding one needs the parser.
+_RAW_TEXT = "script|style|textarea|title|xmp|iframe|noembed|noframes|noscript|plaintext"
+
+# A fragment made only of text without '<' or '&' and of ordinary tags:
+# its text nodes are exactly the non-empty pieces between the tags.
+PLAIN_PATTERN = (r"""^(?:[^<&]++|<(?!(?i:""" + _RAW_TEXT + r""")\b)"""
+                 r"""/?[A-Za-z][^\s/>]*+(?:[^>"']++|"[^"]*+"|'[^']*+')*+>)*+\z""")
 
 
 class _TextNodeParser(HTMLParser):
@@ -82,9 +87,11 @@ def _cells_text_nodes_udf(rows: pd.Series) -> pd.Series:
 
 def is_plain_markup(c: Column) -> Column:
     """True when tags and text can be told apart without a parser."""
-    stripped = F.regexp_replace(c, TAG_PATTERN, "")
-    return (~c.contains("&") & ~c.contains("<!") & ~c.contains("<?")
-            & ~c.rlike(_RAW_TEXT) & ~stripped.contains("<"))
+    return c.rlike(PLAIN_PATTERN)
+
+
+def _split_nodes(c: Column) -> Column:
+    return F.array_remove(F.split(c, TAG_PATTERN), "")
 
 
 def text_nodes(c: Column | str) -> Column:
@@ -94,28 +101,28 @@ def text_nodes(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     plain = is_plain_markup(col)
-    fast = F.filter(F.split(col, TAG_PATTERN), lambda piece: piece != F.lit(""))
     slow = _text_nodes_udf(F.when(~plain, col))
-    return F.when(col.isNull(), F.lit(None).cast("array<string>")).when(plain, fast).otherwise(slow)
-
-
-def _split_nodes(c: Column) -> Column:
-    return F.filter(F.split(c, TAG_PATTERN), lambda piece: piece != F.lit(""))
+    return F.when(plain, _split_nodes(col)).otherwise(slow)
 
 
-def cells_text_nodes(cells: Column | str) -> Column:
-    """``array<array<string>>``: the text nodes of every cell of an
-    ``array<string>`` of HTML fragments, aligned with the cells.
+def cells_text_nodes(cells: list[Column]) -> Column:
+    """``array<array<string>>``: the text nodes of each of a fixed list of
+    HTML fragment columns, in that order (null for a null fragment).
 
-    Plain cells are split on the JVM. A row with any other cell makes one
-    call of the Python helper, which receives only the cells that need it.
+    Plain cells are split on the JVM inside generated code. A row with any
+    other cell makes one call of the Python helper, which receives only the
+    cells that need it; all other rows reach it as a null.
     """
-    col = F.col(cells) if isinstance(cells, str) else cells
-    needs_parser = F.exists(col, lambda c: c.isNotNull() & ~is_plain_markup(c))
-    fast = F.transform(col, lambda c: F.when(is_plain_markup(c), _split_nodes(c)))
-    slow = _cells_text_nodes_udf(F.when(needs_parser, F.transform(col, lambda c: F.when(~is_plain_markup(c), c))))
-    return F.when(F.coalesce(needs_parser, F.lit(False)),
-                  F.zip_with(fast, slow, lambda f, s: F.coalesce(f, s))).otherwise(fast)
+    plain = [is_plain_markup(c) for c in cells]
+    needs_parser = None
+    for c, p in zip(cells, plain):
+        term = c.isNotNull() & ~p
+        needs_parser = term if needs_parser is None else needs_parser | term
+    needs_parser = F.coalesce(needs_parser, F.lit(False))
+    slow = _cells_text_nodes_udf(F.when(needs_parser, F.array(*[F.when(~p, c) for c, p in zip(cells, plain)])))
+    fast = [F.when(p, _split_nodes(c)) for c, p in zip(cells, plain)]
+    merged = [F.when(p, f).otherwise(F.get(slow, i)) for i, (f, p) in enumerate(zip(fast, plain))]
+    return F.when(needs_parser, F.array(*merged)).otherwise(F.array(*fast))
 
 
 ship_by_value(__name__)

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_keys(df: DataFrame, key: str | Sequence[str], order: Sequence[str], id_column: str) -> DataFrame:
+def latest_keys(df: DataFrame, key: str | Sequence[str], order: Sequence[str], id_column: str,
+                carry: Sequence[str] = ()) -> DataFrame:
     """One row per ``key`` with the ``order`` columns and ``id_column`` of
-    its greatest row by (``order``..., ``id_column``)."""
+    its greatest row by (``order``..., ``id_column``); ``carry`` columns of
+    that row come along (they never decide the order, the id is unique)."""
     keys = [key] if isinstance(key, str) else list(key)
-    ranking = list(order) + ([id_column] if id_column not in order else [])
+    ranking = list(order) + ([id_column] if id_column not in order else []) + list(carry)
     best = F.max(F.struct(*[F.col(c) for c in ranking])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking])
 

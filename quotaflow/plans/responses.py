@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.functions import payload as P
-from quotaflow.functions.html import cells_text_nodes
+from quotaflow.functions.html import cells_text_nodes, text_nodes
 from quotaflow.functions.text import is_integer_text, strip_whitespace
 from quotaflow.operators.latest import latest_keys, rows_with_ids
 from quotaflow.sources.landing import Landing
@@ -97,7 +97,7 @@ def candidate_records(rows: DataFrame) -> DataFrame:
     """
     slots = sorted({cell for cell, _ in C.FIELD_POSITIONS.values()})
     slot_of = {cell: i for i, cell in enumerate(slots)}
-    used = F.array(*[F.get(F.col("cells"), cell) for cell in slots])
+    used = [F.get(F.col("cells"), cell) for cell in slots]
     parsed = rows.select("response_id", "request_id", "fetched_at", "row_index",
                          F.size("cells").alias("_width"), cells_text_nodes(used).alias("_nodes"))
     raw = {name: _field(F.col("_nodes"), slot_of[cell], node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
@@ -172,18 +172,23 @@ def html_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text nodes of every cell of every usable response, in document order."""
     rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
     cells = rows.select("response_id", F.col("row_index").cast("int").alias("row_index"),
-                        F.posexplode(cells_text_nodes(F.col("cells"))).alias("cell_index", "nodes"))
-    return cells.select("response_id", "row_index", F.col("cell_index").cast("int"),
+                        F.posexplode("cells").alias("cell_index", "cell"))
+    nodes = cells.select("response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"),
+                         text_nodes(F.col("cell")).alias("nodes"))
+    return nodes.select("response_id", "row_index", "cell_index",
                         F.posexplode("nodes").alias("node_index", "node")) \
         .select("response_id", "row_index", "cell_index", F.col("node_index").cast("int"), "node")
 
 
 def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response each request stands on, with its number of data rows."""
+    """The response each request stands on, with its number of data rows.
+
+    The row count is taken while the index is built, so bodies are read once."""
     responses = Landing(spark, data_dir).responses
-    chosen = chosen_bodies(responses, latest_usable(response_index(responses)))
-    return chosen.select("request_id", "response_id", "fetched_at",
-                         F.size(P.payload_data("body")).cast("int").alias("rows"))
+    index = responses.select("request_id", "response_id", "fetched_at",
+                             is_usable(P.basic_outcome("status", "body")).alias("usable"),
+                             F.size(P.payload_data("body")).cast("int").alias("rows"))
+    return latest_keys(index.where(F.col("usable")), "request_id", ["fetched_at"], "response_id", carry=["rows"])
 
 
 def rows_well_formed(cells: Column) -> Column:
@@ -191,7 +196,7 @@ def rows_well_formed(cells: Column) -> Column:
     field's text node present and an integer list position."""
     slots = sorted({cell for cell, _ in C.FIELD_POSITIONS.values()})
     slot_of = {cell: i for i, cell in enumerate(slots)}
-    nodes = cells_text_nodes(F.array(*[F.get(cells, cell) for cell in slots]))
+    nodes = cells_text_nodes([F.get(cells, cell) for cell in slots])
     values = {name: F.get(F.get(nodes, slot_of[cell]), node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
     return ((F.size(cells) >= max(slots) + 1)
             & ~F.exists(F.array(*values.values()), lambda v: v.isNull())

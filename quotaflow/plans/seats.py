@@ -47,7 +47,7 @@ def seat_page_rows(seat_pages: DataFrame, seat_tiers_only: bool = False) -> Data
 
 def page_seats(page_rows: DataFrame) -> DataFrame:
     """National and provincial seats: rows with a seat count."""
-    kept = page_rows.where(F.col("tier").isNotNull() & F.col("row_number").isNotNull()
+    kept = page_rows.where(F.col("tier").isNotNull() & F.col("has_columns") & F.col("row_number").isNotNull()
                            & F.col("seats_text").isNotNull())
     what = F.concat(F.lit("seat page "), F.col("page_id").cast("string"), F.lit(" row "),
                     F.col("row_number").cast("string"))
@@ -156,7 +156,8 @@ def seat_page_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     per_page = rows.groupBy("page_id", "url").agg(
         F.bool_or(F.col("has_table")).alias("has_table"),
         F.bool_or(F.col("has_columns")).alias("has_columns"),
-        F.count_if(F.col("row_number").isNotNull() & F.col("seats_text").isNull()).alias("blank"))
+        F.count_if(F.col("has_columns") & F.col("row_number").isNotNull() & F.col("seats_text").isNull())
+        .alias("blank"))
     defects = F.filter(F.array(
         F.when(~F.col("has_table"), F.struct(F.lit("no_table").alias("defect"), F.lit(1).cast("bigint").alias("rows"))),
         F.when(F.col("has_table") & ~F.col("has_columns"),

@@ -238,7 +238,7 @@ def _columns_batches(columns: Sequence[str], keep: Sequence[str]):
                 folded = [n.casefold() for n in names]
                 positions = [folded.index(w) if w in folded else None for w in wanted]
                 has_columns = table is not None and all(p is not None for p in positions)
-                records = list(enumerate(rows, start=1)) if has_columns else []
+                records = list(enumerate(rows, start=1))
                 if not records:
                     records = [(None, None)]
                 for number, row in records:
@@ -263,9 +263,10 @@ def table_columns(pages: DataFrame, columns: Sequence[str], names: Sequence[str]
     ``keep`` are carried along unchanged.
 
     Every page gives at least one row: ``has_table`` and ``has_columns``
-    tell whether it has a first table holding all the headers; data rows
-    carry their 1-based ``row_number``, the placeholder row of a page
-    without them has a null ``row_number``.
+    tell whether it has a first table and whether that table holds all the
+    headers (missing ones read as null). Data rows carry their 1-based
+    ``row_number``; the placeholder row of a page without a table, or with
+    a table without data rows, has a null ``row_number``.
     """
     kept = [f"`{k}` {pages.schema[k].dataType.simpleString()}" for k in keep]
     schema = ", ".join(["page_id bigint", *kept, "has_table boolean", "has_columns boolean", "row_number int",
