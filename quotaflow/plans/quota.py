@@ -210,3 +210,36 @@ def province_quota_summary(spark: SparkSession, data_dir: str, share: Decimal =
         F.count_if("passing").alias("passing"),
         F.sum("rows").cast("bigint").alias("candidates"),
         F.sum("women").cast("bigint").alias("women"))
+
+
+# Marker words of regency and city names, dropped to compare labels.
+AREA_WORDS = r"(?:^|\s)(?:KAB\.?|KOTA|KABUPATEN)(?=\s|$)"
+
+
+def normalized_label(c: F.Column) -> F.Column:
+    """A label without regency or city marker words, spaces collapsed."""
+    from quotaflow.functions.text import collapse_whitespace
+    return collapse_whitespace(F.regexp_replace(F.upper(c), AREA_WORDS, " "))
+
+
+def unmatched_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quota group without a seat row, the seat label of the same
+    tier that differs from it only in regency or city markers, nearest by
+    edit distance (ties to the smaller label); null when there is none.
+
+    Candidates are found by an equi-join on the marker-free label within the
+    tier, so no pairs of unrelated labels are ever formed.
+    """
+    groups = _groups(spark, data_dir).select("party", "tier", "district", "candidates")
+    seat_keys = seat_allocations_job(spark, data_dir).select("tier", "district").distinct()
+    unmatched = groups.join(seat_keys, ["tier", "district"], "left_anti") \
+        .withColumn("_norm", normalized_label(F.col("district")))
+    labels = seat_keys.select("tier", F.col("district").alias("suggestion"),
+                              normalized_label(F.col("district")).alias("_norm"))
+    paired = unmatched.join(labels, ["tier", "_norm"], "left") \
+        .withColumn("distance", F.levenshtein("district", "suggestion"))
+    best = Window.partitionBy("party", "tier", "district").orderBy(
+        F.col("distance").asc_nulls_last(), F.col("suggestion").asc_nulls_last())
+    ranked = paired.withColumn("_rank", F.row_number().over(best))
+    return ranked.where(F.col("_rank") == 1).select("party", "tier", "district", "candidates", "suggestion",
+                                                    F.col("distance").cast("int").alias("distance"))

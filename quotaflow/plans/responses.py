@@ -188,7 +188,8 @@ def current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     index = responses.select("request_id", "response_id", "fetched_at",
                              is_usable(P.basic_outcome("status", "body")).alias("usable"),
                              F.size(P.payload_data("body")).cast("int").alias("rows"))
-    return latest_keys(index.where(F.col("usable")), "request_id", ["fetched_at"], "response_id", carry=["rows"])
+    latest = latest_keys(index.where(F.col("usable")), "request_id", ["fetched_at"], "response_id", carry=["rows"])
+    return latest.select("request_id", "response_id", "fetched_at", "rows")
 
 
 def rows_well_formed(cells: Column) -> Column:

@@ -137,8 +137,8 @@ def seat_sheet_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = seat_sheet_rows(Landing(spark, data_dir).seat_workbooks)
     province = _col(C.PROVINCE_COLUMN)
     area = _col(C.AREA_NAME_COLUMN)
-    numbers = [F.try_cast(_col(c), "double") for c in SEAT_COLUMNS]
-    total = F.try_cast(_col(C.AREA_TOTAL_COLUMN), "double")
+    numbers = [_col(c).try_cast("double") for c in SEAT_COLUMNS]
+    total = _col(C.AREA_TOTAL_COLUMN).try_cast("double")
     district_sum = F.aggregate(F.array(*numbers), F.lit(0.0), lambda acc, s: acc + F.coalesce(s, F.lit(0.0)))
     defects = F.filter(F.array(
         F.when(province.rlike(C.SEAT_SHEET_FOOTER), F.lit("footer")),

@@ -1,0 +1,18 @@
+"""Reference SQL of jobs whose result SQL can state, for DuckDB over the
+landing tables (each registered as a view under its table name).
+
+Each ``<job>.sql`` file here computes what the job of that name returns.
+Jobs that decode workbooks or HTML tables have none: their inputs are
+binary files and markup that SQL cannot read.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to reference SQL."""
+    folder = resources.files(__name__)
+    return {entry.name[:-4]: entry.read_text(encoding="utf-8")
+            for entry in folder.iterdir() if entry.name.endswith(".sql")}

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     # its last value instead of making the body invalid.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
