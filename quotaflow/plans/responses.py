@@ -81,6 +81,14 @@ def payload_rows_of(bodies: DataFrame) -> DataFrame:
                          F.posexplode(P.payload_data("body")).alias("row_index", "cells"))
 
 
+def _any_null(values) -> Column:
+    """OR of null tests, kept out of lambdas so it stays in generated code."""
+    out = None
+    for v in values:
+        out = v.isNull() if out is None else out | v.isNull()
+    return out
+
+
 def _field(nodes: Column, slot: int, node: int) -> Column:
     return F.get(F.get(nodes, slot), node)
 
@@ -103,7 +111,7 @@ def candidate_records(rows: DataFrame) -> DataFrame:
     raw = {name: _field(F.col("_nodes"), slot_of[cell], node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
     min_width = max(slots) + 1
     problem = (F.when(F.col("_width") < min_width, F.lit("too few cells"))
-               .when(F.exists(F.array(*raw.values()), lambda v: v.isNull()), F.lit("missing text node"))
+               .when(_any_null(raw.values()), F.lit("missing text node"))
                .when(~is_integer_text(raw["list_position"]), F.lit("list position is not an integer")))
     message = F.concat(problem, F.lit(" in request "), F.col("request_id"), F.lit(" (response "),
                        F.col("response_id").cast("string"), F.lit(", row "), F.col("row_index").cast("string"),
@@ -200,7 +208,7 @@ def rows_well_formed(cells: Column) -> Column:
     nodes = cells_text_nodes([F.get(cells, cell) for cell in slots])
     values = {name: F.get(F.get(nodes, slot_of[cell]), node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
     return ((F.size(cells) >= max(slots) + 1)
-            & ~F.exists(F.array(*values.values()), lambda v: v.isNull())
+            & ~_any_null(values.values())
             & F.coalesce(is_integer_text(values["list_position"]), F.lit(False)))
 
 

@@ -18,8 +18,14 @@ DEFAULT_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Response bodies are tens of kilobytes: smaller vectorized batches keep
+    # a task's column vectors small.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
 
+# Local sessions run every task inside the driver's JVM.
+LOCAL_DRIVER_MEMORY = "16g"
+
 
 def build_session(master: str = "local[*]", app_name: str = "quotaflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -27,6 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "quotaflow",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -1,0 +1,40 @@
+"""The core tables on the landing data, against the plain-Python statement
+of the same rules (tests/reference_impl.py), as exact multisets."""
+
+import pytest
+
+import reference_impl as ref
+from conftest import landing
+from quotaflow.plans import catalog, quota, responses, seats
+
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
+
+
+def rows(df):
+    return ref.multiset(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_district_catalog_and_requests(spark, folder):
+    d = landing(folder)
+    assert rows(catalog.district_catalog(spark, d)) == ref.multiset(ref.district_catalog(d))
+    assert rows(catalog.district_requests(spark, d)) == ref.multiset(ref.district_requests(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_seat_allocations(spark, folder):
+    d = landing(folder)
+    assert rows(seats.seat_allocations(spark, d)) == ref.multiset(ref.seat_allocations(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raw_candidates_and_candidates(spark, folder):
+    d = landing(folder)
+    assert rows(responses.raw_candidates(spark, d)) == ref.multiset(ref.raw_candidates(d))
+    assert rows(responses.candidates(spark, d)) == ref.multiset(ref.candidates(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quota_report(spark, folder):
+    d = landing(folder)
+    assert rows(quota.quota_report(spark, d)) == ref.multiset(ref.quota_report(d))
