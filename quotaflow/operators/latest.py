@@ -6,22 +6,57 @@ holding a large share of the rows costs one partial result per task rather
 than one task holding all of them. The wide rows of the winners are then
 fetched back by a semi join on their unique id, which adaptive execution
 turns into a broadcast join when the winners are few.
+
+When the order is a timestamp followed by a bigint id, both are folded
+into one ``decimal(38,0)`` key (microseconds since the epoch times 10^20,
+plus the id shifted to be non-negative). ``max`` over a decimal keeps a
+fixed-width buffer, so Spark plans a hash aggregate; ``max`` over a struct
+would force a sort-based one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampType
+
+_ID_SHIFT = Decimal(2 ** 63)
+_SCALE = Decimal(10 ** 20)
+
+
+def time_id_key(ts: Column, id_column: Column) -> Column:
+    """An order-preserving ``decimal(38,0)`` key of (timestamp, bigint id)."""
+    micros = F.unix_micros(ts).cast("decimal(38,0)")
+    shifted = id_column.cast("decimal(38,0)") + F.lit(_ID_SHIFT).cast("decimal(38,0)")
+    return (micros * F.lit(_SCALE).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
+def _key_time(key: Column) -> Column:
+    return F.timestamp_micros(F.floor(key / F.lit(_SCALE).cast("decimal(38,0)")).cast("bigint"))
+
+
+def _key_id(key: Column) -> Column:
+    return (F.pmod(key, F.lit(_SCALE).cast("decimal(38,0)")) - F.lit(_ID_SHIFT).cast("decimal(38,0)")).cast("bigint")
 
 
 def latest_keys(df: DataFrame, key: str | Sequence[str], order: Sequence[str], id_column: str,
                 carry: Sequence[str] = ()) -> DataFrame:
     """One row per ``key`` with the ``order`` columns and ``id_column`` of
     its greatest row by (``order``..., ``id_column``); ``carry`` columns of
-    that row come along (they never decide the order, the id is unique)."""
+    that row come along (they never decide the order: the id is unique,
+    and rows sharing an id are copies)."""
     keys = [key] if isinstance(key, str) else list(key)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if (len(order) == 1 and isinstance(types.get(order[0]), TimestampType)
+            and isinstance(types.get(id_column), LongType)):
+        k = time_id_key(F.col(order[0]), F.col(id_column))
+        aggs = [F.max(k).alias("_key")] + [F.max_by(F.col(c), k).alias(c) for c in carry]
+        best = df.groupBy(*keys).agg(*aggs)
+        return best.select(*keys, _key_time(F.col("_key")).alias(order[0]), _key_id(F.col("_key")).alias(id_column),
+                           *carry)
     ranking = list(order) + ([id_column] if id_column not in order else []) + list(carry)
     best = F.max(F.struct(*[F.col(c) for c in ranking])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.functions.text import collapse_whitespace
+from quotaflow.operators.latest import time_id_key
 from quotaflow.plans.catalog import district_requests as requests_job
 from quotaflow.plans.responses import (candidates as candidates_job, raw_candidates as raw_job,
                                        response_index, tier_of_request, unified_gender)
@@ -113,12 +114,12 @@ def empty_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose latest usable response has an empty data array."""
     from quotaflow.functions.payload import EMPTY, USABLE
     index = response_index(Landing(spark, data_dir).responses).where(F.col("usable"))
+    order = time_id_key(F.col("fetched_at"), F.col("response_id"))
     per_request = index.groupBy("request_id").agg(
-        F.max(F.struct("fetched_at", "response_id", "outcome")).alias("latest"),
-        F.bool_or(F.col("outcome") == USABLE).alias("had_rows"))
-    empty = per_request.where(F.col("latest.outcome") == EMPTY)
-    return empty.select("request_id", F.col("latest.fetched_at").alias("fetched_at"),
-                        F.col("had_rows").alias("had_rows_before"))
+        F.max_by(F.col("fetched_at"), order).alias("fetched_at"),
+        F.max_by(F.col("outcome") == EMPTY, order).alias("latest_empty"),
+        F.bool_or(F.col("outcome") == USABLE).alias("had_rows_before"))
+    return per_request.where(F.col("latest_empty")).select("request_id", "fetched_at", "had_rows_before")
 
 
 def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +134,6 @@ def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("labels_received") - F.col("requests")).alias("difference"))
 
 
-def _lists(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("party_key", F.upper("party"))
-
-
 def request_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: parties, candidates, men, women and district labels."""
     raw = raw_job(spark, data_dir)

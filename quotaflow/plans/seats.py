@@ -183,3 +183,22 @@ def seat_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("seat_rows"),
         F.array_sort(F.collect_list("seats")).alias("seat_values"))
     return grouped.where(F.col("seat_rows") > 1)
+
+
+def local_seat_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local seat keys (area name without marker, plus district number) that
+    more than one area row produces, with those areas' codes and names.
+
+    Such keys come from a regency and a city that share a base name; every
+    list in such a district is repeated once per seat row in the report.
+    """
+    cells = local_seat_cells(seat_sheet_rows(Landing(spark, data_dir).seat_workbooks))
+    base = replace_first(F.col("area_name"), C.SEAT_AREA_MARKER)
+    keyed = cells.select(F.concat(base, F.lit(" "), F.col("district_number").cast("string")).alias("district"),
+                         "area_code", "area_name", "seats")
+    grouped = keyed.groupBy("district").agg(
+        F.count(F.lit(1)).alias("seat_rows"),
+        F.array_sort(F.collect_set("area_code")).alias("area_codes"),
+        F.array_sort(F.collect_set("area_name")).alias("area_names"),
+        F.array_sort(F.collect_list("seats")).alias("seat_values"))
+    return grouped.where(F.col("seat_rows") > 1)

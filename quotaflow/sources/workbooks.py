@@ -49,11 +49,6 @@ def _column_index(ref: str) -> int:
     return index - 1
 
 
-def _row_of_ref(ref: str) -> int | None:
-    digits = "".join(ch for ch in ref if ch.isdigit())
-    return int(digits) if digits else None
-
-
 def _text_of(element) -> str:
     """Text of a shared or inline string: plain text or rich-text runs;
     phonetic guides are left out."""

@@ -38,3 +38,12 @@ def test_raw_candidates_and_candidates(spark, folder):
 def test_quota_report(spark, folder):
     d = landing(folder)
     assert rows(quota.quota_report(spark, d)) == ref.multiset(ref.quota_report(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_local_seat_key_conflicts_are_the_local_collisions(spark, folder):
+    d = landing(folder)
+    counts = ref.multiset((t, k) for t, k, _ in ref.seat_allocations(d) if t == "DPRD KABUPATEN/KOTA")
+    want = {k: n for (_, k), n in counts.items() if n > 1}
+    got = {r.district: r.seat_rows for r in seats.local_seat_key_conflicts(spark, d).collect()}
+    assert got == want

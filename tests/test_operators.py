@@ -34,3 +34,14 @@ def test_unpivot_present_drops_nulls_and_keeps_zeros(spark):
     df = spark.createDataFrame([("x", "5", None, "0")], "id string, a string, b string, c string")
     got = sorted(tuple(r) for r in unpivot_present(df, ["id"], {"a": 1, "b": 2, "c": 3}, "n", "v").collect())
     assert got == [("x", 1, "5"), ("x", 3, "0")]
+
+
+def test_latest_keys_on_time_and_id_keeps_exact_values(spark):
+    import datetime as dt
+    base = dt.datetime(2023, 9, 1, 12, 30, 15, 123456)
+    rows = [("a", base, -9223372036854775808), ("a", base, 9223372036854775807),
+            ("b", base - dt.timedelta(days=20000), 5), ("b", base - dt.timedelta(days=20000), 4)]
+    df = spark.createDataFrame(rows, "k string, t timestamp, id bigint")
+    got = {r.k: (r.t, r.id) for r in latest_keys(df, "k", ["t"], "id").collect()}
+    assert got == {"a": (base, 9223372036854775807), "b": (base - dt.timedelta(days=20000), 5)}
+    assert "SortAggregate" not in latest_keys(df, "k", ["t"], "id")._jdf.queryExecution().executedPlan().toString()
