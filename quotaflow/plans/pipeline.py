@@ -16,13 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quotaflow import constants as C
+from quotaflow.operators.profiling import describe, row_counts
 from quotaflow.plans.catalog import catalog_from_rows, code_sheet_rows, requests_from_catalog
 from quotaflow.plans.quota import quota_report_from
 from quotaflow.plans.responses import clean_candidates, raw_candidates_from
 from quotaflow.plans.seats import seat_allocations_from, seat_page_rows, seat_sheet_rows
 from quotaflow.session import work_dir
 from quotaflow.sources.html_tables import table_cells
-from quotaflow.sources.landing import Landing
+from quotaflow.sources.landing import CODE_WORKBOOKS, RESPONSES, SEAT_PAGES, SEAT_WORKBOOKS, Landing
 from quotaflow.sources.workbooks import workbook_cells
 
 DERIVED_TABLES = ["district_catalog", "district_requests", "seat_allocations", "raw_candidates", "candidates",
@@ -49,41 +51,39 @@ def derived_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(catalog, requests_from_catalog(catalog), seats, raw, cands, quota_report_from(cands, seats))
 
 
-def _count(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-
-
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each of the ten tables of a run, raw sources included."""
     landing = Landing(spark, data_dir)
     pages = seat_page_rows(landing.seat_pages, seat_tiers_only=True).where(F.col("row_number").isNotNull())
     t = derived_tables(spark, data_dir)
-    parts = [
-        _count("raw_district_codes", code_sheet_rows(landing.code_workbooks)),
-        _count("raw_seats_national", pages.where(F.col("tier") == "DPR RI")),
-        _count("raw_seats_provincial", pages.where(F.col("tier") == "DPRD PROVINSI")),
-        _count("raw_seats_local", seat_sheet_rows(landing.seat_workbooks)),
-    ] + [_count(name, getattr(t, name)) for name in DERIVED_TABLES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return row_counts({
+        "raw_district_codes": code_sheet_rows(landing.code_workbooks),
+        "raw_seats_national": pages.where(F.col("tier") == C.TIER_NATIONAL),
+        "raw_seats_provincial": pages.where(F.col("tier") == C.TIER_PROVINCIAL),
+        "raw_seats_local": seat_sheet_rows(landing.seat_workbooks),
+        **{name: getattr(t, name) for name in DERIVED_TABLES},
+    })
 
 
 SCHEMA_TABLES = ["district_catalog", "district_requests", "seat_allocations", "candidates", "quota_report"]
 
 
-def schema_rows(tables: dict[str, DataFrame]) -> list[tuple[str, int, str, str]]:
-    return [(name, position, field.name, field.dataType.simpleString())
-            for name, df in tables.items()
-            for position, field in enumerate(df.schema.fields, start=1)]
-
-
 def table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types of the five tables built by projection."""
     t = derived_tables(spark, data_dir)
-    rows = schema_rows({name: getattr(t, name) for name in SCHEMA_TABLES})
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+    return describe(spark, {name: getattr(t, name) for name in SCHEMA_TABLES})
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register the landing and derived tables as temporary views named
+    after them, for queries in SQL; returns the view names."""
+    landing = Landing(spark, data_dir)
+    t = derived_tables(spark, data_dir)
+    views = {name: landing.table(name) for name in (CODE_WORKBOOKS, SEAT_WORKBOOKS, SEAT_PAGES, RESPONSES)}
+    views.update({name: getattr(t, name) for name in DERIVED_TABLES})
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
@@ -104,10 +104,9 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     cands = write("candidates", t.candidates)
     counts["raw_candidates"] = counts["candidates"]
     write("quota_report", quota_report_from(cands, seats))
-    small = _count("district_catalog", t.district_catalog).unionByName(
-        _count("district_requests", t.district_requests)).unionByName(
-        cands.agg(F.count_distinct("district").alias("rows")).select(F.lit("labels_received").alias("table_name"),
-                                                                     "rows"))
+    small = row_counts({"district_catalog": t.district_catalog, "district_requests": t.district_requests}) \
+        .unionByName(cands.agg(F.count_distinct("district").alias("rows"))
+                     .select(F.lit("labels_received").alias("table_name"), "rows"))
     counts.update({row.table_name: int(row.rows) for row in small.collect()})
     labels = counts.pop("labels_received")
     coverage = [(labels, counts["district_requests"], labels - counts["district_requests"])]

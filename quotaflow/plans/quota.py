@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.functions.text import replace_first
+from quotaflow.operators.profiling import preview
 from quotaflow.operators.quota import representation, required_count, with_capacity, with_requirement
 from quotaflow.plans.responses import candidates as candidates_job
 from quotaflow.plans.seats import seat_allocations as seat_allocations_job
@@ -181,8 +182,7 @@ def approx_candidates_per_seat_quantiles(spark: SparkSession, data_dir: str, acc
 
 def quota_report_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """First rows of the report sorted by all columns, nulls first."""
-    report = quota_report(spark, data_dir)
-    return report.orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_COLUMNS]).limit(rows)
+    return preview(quota_report(spark, data_dir), rows)
 
 
 def province_quota_summary(spark: SparkSession, data_dir: str, share: Decimal = C.WOMEN_SHARE) -> DataFrame:

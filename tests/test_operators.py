@@ -45,3 +45,23 @@ def test_latest_keys_on_time_and_id_keeps_exact_values(spark):
     got = {r.k: (r.t, r.id) for r in latest_keys(df, "k", ["t"], "id").collect()}
     assert got == {"a": (base, 9223372036854775807), "b": (base - dt.timedelta(days=20000), 5)}
     assert "SortAggregate" not in latest_keys(df, "k", ["t"], "id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profiles(spark):
+    from quotaflow.operators.profiling import describe, preview, row_counts
+    a = spark.createDataFrame([(2, "x"), (None, "y"), (1, None)], "n int, s string")
+    counts = {r.table_name: r.rows for r in row_counts({"a": a, "b": a.where("n > 1")}).collect()}
+    assert counts == {"a": 3, "b": 1}
+    assert [tuple(r) for r in describe(spark, {"a": a}).collect()] == [("a", 1, "n", "int"), ("a", 2, "s", "string")]
+    assert [tuple(r) for r in preview(a, 2).collect()] == [(None, "y"), (1, None)]
+
+
+def test_views_answer_sql(spark):
+    import os
+    from quotaflow.plans.pipeline import register_views
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = register_views(spark, d)
+    assert "quota_report" in names and "responses" in names
+    total = spark.sql("WITH t AS (SELECT tier, sum(candidates) AS n FROM quota_report WHERE seats IS NULL "
+                      "GROUP BY tier) SELECT count(*) FROM t").first()[0]
+    assert total >= 0
