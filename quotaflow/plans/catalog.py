@@ -8,7 +8,7 @@ of its candidate list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import constants as C
@@ -52,11 +52,15 @@ def code_defects_from_rows(rows: DataFrame) -> DataFrame:
     """Defects of code sheet rows: blank codes, tiers without an endpoint
     and (code, tier) pairs listed on more than one row of all files.
 
-    The repeat count is a window over (code, tier); code sheets hold one row
-    per district, so a window partition is bounded by the district count.
+    Repeats are counted per pair with a map-side combined aggregate and
+    joined back on null-safe keys (a null code is a value of its own); the
+    counts hold one row per distinct pair, so the rows are not shuffled
+    when the join can broadcast them.
     """
-    pair = Window.partitionBy("district_code", "tier")
-    counted = rows.withColumn("_copies", F.count(F.lit(1)).over(pair))
+    pairs = rows.groupBy("district_code", "tier").agg(F.count(F.lit(1)).alias("_copies")) \
+        .withColumnsRenamed({"district_code": "_code", "tier": "_tier"})
+    counted = rows.join(pairs, F.col("district_code").eqNullSafe(F.col("_code"))
+                        & F.col("tier").eqNullSafe(F.col("_tier")), "left")
     defects = F.filter(F.array(
         F.when(F.col("district_code").isNull(), F.lit("blank_code")),
         F.when(F.col("tier").isNull() | ~F.col("tier").isin(*C.TIERS), F.lit("unknown_tier")),
