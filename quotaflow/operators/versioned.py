@@ -1,0 +1,73 @@
+"""A table kept as versioned buckets in a folder, replaced bucket by bucket.
+
+Rows live in ``data/v=<version>/bucket=<b>``; ``manifest/v=<version>``
+names, for every bucket, the version that holds it and its row count. A
+replacement writes only the buckets it touches under a new version and
+then a new manifest; readers follow the newest manifest, so a half-written
+version is never read, and replaying a version rewrites the same files.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+MANIFEST_SCHEMA = "bucket int, version int, rows bigint, v int"
+
+
+class VersionedBuckets:
+    """Rows of ``schema`` (DDL) in ``buckets`` buckets under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, buckets: int):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.buckets = buckets
+
+    def columns(self) -> list[str]:
+        return [field.strip().split(" ")[0] for field in self.schema.split(",")]
+
+    def manifest(self) -> list[dict]:
+        """Entries of the newest manifest; empty for a new table."""
+        try:
+            table = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(self.root, "manifest"))
+        except AnalysisException:
+            return []
+        newest = table.agg(F.max("v")).first()[0]
+        if newest is None:
+            return []
+        return [row.asDict() for row in table.where(F.col("v") == newest).collect()]
+
+    def newest_version(self) -> int:
+        entries = self.manifest()
+        return max((e["v"] for e in entries), default=0)
+
+    def read(self, manifest: list[dict] | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """Rows of the given buckets (all by default), with column ``bucket``."""
+        manifest = self.manifest() if manifest is None else manifest
+        entries = [e for e in manifest if e["rows"] > 0 and (buckets is None or e["bucket"] in buckets)]
+        if not entries:
+            return self.spark.createDataFrame([], self.schema + ", bucket int")
+        data = os.path.join(self.root, "data")
+        paths = [os.path.join(data, f"v={e['version']}", f"bucket={e['bucket']}") for e in entries]
+        table = self.spark.read.option("basePath", data).parquet(*paths)
+        return table.select(*self.columns(), F.col("bucket").cast("int"))
+
+    def replace(self, rows: DataFrame, version: int, touched: set[int], manifest: list[dict]) -> None:
+        """Make ``rows`` (with column ``bucket``) the whole content of the
+        ``touched`` buckets; other buckets stay as they are."""
+        path = os.path.join(self.root, "data", f"v={version}")
+        rows.select(*self.columns(), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        try:
+            counts = {r.bucket: r["count"] for r in self.spark.read.parquet(path).groupBy("bucket").count().collect()}
+        except AnalysisException:
+            counts = {}
+        entries = {e["bucket"]: (e["version"], e["rows"]) for e in manifest}
+        for b in touched:
+            entries[b] = (version, counts.get(b, 0))
+        frame = self.spark.createDataFrame([(int(b), int(v), int(n)) for b, (v, n) in entries.items()],
+                                           "bucket int, version int, rows bigint")
+        frame.coalesce(1).write.mode("overwrite").json(os.path.join(self.root, "manifest", f"v={version}"))

@@ -45,7 +45,11 @@ def quota_groups(candidates: DataFrame, share: Decimal = C.WOMEN_SHARE) -> DataF
 def quota_report_from(candidates: DataFrame, seats: DataFrame, share: Decimal = C.WOMEN_SHARE) -> DataFrame:
     """Per quota group and matching seat row: counts, candidates per seat
     and how many whole times the women requirement is met."""
-    groups = quota_groups(candidates, share)
+    return report_from_groups(quota_groups(candidates, share), seats)
+
+
+def report_from_groups(groups: DataFrame, seats: DataFrame) -> DataFrame:
+    """The report rows of quota groups that carry their requirement columns."""
     joined = with_capacity(groups, seats.select("tier", "district", "seats"), ["tier", "district"])
     ratio = F.try_divide(F.col("candidates").cast("double"), F.col("seats").cast("double"))
     return joined.withColumn("candidates_per_seat", F.when(F.col("seats") != 0, ratio)).select(*REPORT_COLUMNS)

@@ -1,0 +1,93 @@
+"""Incremental upkeep of the quota report from the store's change rows.
+
+Each merge of the candidate store writes its signed change rows. From them
+the counts of every touched quota group are updated (old counts plus the
+summed signs), and only the report buckets of those groups are rewritten.
+Groups and report rows are bucketed by a hash of the group key, so a batch
+reads and writes only what its changed lists touch, never the whole
+candidate table.
+
+Each step is tied to the merge's version and skipped when that version is
+already recorded, so a replayed micro-batch changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from quotaflow import constants as C
+from quotaflow.operators.quota import with_requirement
+from quotaflow.operators.versioned import VersionedBuckets
+from quotaflow.plans.quota import REPORT_COLUMNS, key_district, report_from_groups
+from quotaflow.session import checkpoint_dir
+
+GROUP_KEY = ["party", "tier", "district"]
+GROUP_SCHEMA = "party string, tier string, district string, candidates int, men int, women int"
+REPORT_SCHEMA = ("party string, tier string, district string, candidates int, men int, women int, seats int, "
+                 "candidates_per_seat double, quota_exact double, quota_required double, quota_multiple double")
+
+
+class QuotaReportState:
+    """Quota group counts and report rows under ``root``, kept current from
+    change rows, against a static seat table."""
+
+    def __init__(self, spark: SparkSession, root: str, seats: DataFrame, buckets: int = 16,
+                 share: Decimal = C.WOMEN_SHARE):
+        self.spark = spark
+        self.seats = seats
+        self.share = share
+        self.buckets = buckets
+        self.groups = VersionedBuckets(spark, os.path.join(root, "groups"), GROUP_SCHEMA, buckets)
+        self.report = VersionedBuckets(spark, os.path.join(root, "report"), REPORT_SCHEMA, buckets)
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in GROUP_KEY]), F.lit(self.buckets)).cast("int")
+
+    def apply(self, changes: DataFrame, version: int) -> int:
+        """Apply one merge's change rows; returns the buckets rewritten."""
+        group_version, report_version = self.groups.newest_version(), self.report.newest_version()
+        if group_version >= version and report_version >= version:
+            return 0
+        checkpoint_dir(self.spark)
+        sign = F.col("sign")
+        keyed = changes.select("party", "tier", key_district().alias("district"), "gender", "sign")
+        delta = keyed.groupBy(*GROUP_KEY).agg(
+            F.sum(sign).alias("d_candidates"),
+            F.sum(F.when(F.col("gender") == C.MALE, sign).otherwise(0)).alias("d_men"),
+            F.sum(F.when(F.col("gender") == C.FEMALE, sign).otherwise(0)).alias("d_women"),
+        ).withColumn("bucket", self.bucket_of()).checkpoint()
+        touched = {row.bucket for row in delta.select("bucket").distinct().collect()}
+        if not touched:
+            return 0
+        if group_version < version:
+            manifest = self.groups.manifest()
+            old = self.groups.read(manifest, touched)
+            merged = old.join(delta, [*GROUP_KEY, "bucket"], "full_outer").select(
+                *GROUP_KEY, "bucket",
+                *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).cast("int").alias(c)
+                  for c in ("candidates", "men", "women")])
+            self.groups.replace(merged.where(F.col("candidates") > 0), version, touched, manifest)
+        if report_version < version:
+            groups = self.groups.read(buckets=touched)
+            rows = report_from_groups(with_requirement(groups, "candidates", "women", self.share), self.seats) \
+                .withColumn("bucket", self.bucket_of())
+            self.report.replace(rows, version, touched, self.report.manifest())
+        return len(touched)
+
+    def current(self) -> DataFrame:
+        """The quota report as of the newest applied version."""
+        return self.report.read().select(*REPORT_COLUMNS)
+
+
+def apply_store_changes(state: QuotaReportState, spark: SparkSession, changes_path: str, version: int) -> int:
+    """Apply the change rows a store merge wrote at ``changes_path``, if any."""
+    try:
+        changes = spark.read.parquet(changes_path)
+    except AnalysisException:
+        return 0
+    return state.apply(changes, version)

@@ -20,6 +20,7 @@ from quotaflow.sources.landing import Landing
 from quotaflow.sources.fetch import fetch_requests, fetch_to_table
 from quotaflow.sources.landing import RESPONSES_SCHEMA
 from quotaflow.streaming.ingest import response_stream, start_candidate_ingest, start_quota_report_stream
+from quotaflow.streaming.quota_state import QuotaReportState
 from quotaflow.streaming.outcomes import outcome_totals, start_outcome_counts
 
 T0 = dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc)
@@ -84,12 +85,12 @@ def test_streams_over_many_files_equal_the_batch_jobs(spark, scratch):
     assert sorted(tuple(r) for r in store.current().collect()) == sorted(tuple(r) for r in want.collect())
 
     seats = seat_allocations(spark, d)
-    report = os.path.join(scratch, "report")
+    state = QuotaReportState(spark, os.path.join(scratch, "report"), seats, buckets=5)
     q = start_quota_report_stream(response_stream(spark, source, files_per_batch=7),
-                                  CandidateStore(spark, os.path.join(scratch, "store2")), seats, report,
+                                  CandidateStore(spark, os.path.join(scratch, "store2"), keep_changes=True), state,
                                   os.path.join(scratch, "ck2"))
     q.awaitTermination()
-    got = spark.read.parquet(report)
+    got = state.current()
     assert got.exceptAll(quota_report(spark, d)).count() == 0 and quota_report(spark, d).exceptAll(got).count() == 0
 
     counts = os.path.join(scratch, "counts")
@@ -115,3 +116,23 @@ def test_fetcher_records_every_outcome(spark, scratch):
     assert got["x?kode_dapil=3"][0] is None and "TimeoutError" in got["x?kode_dapil=3"][1]
     landed = fetch_to_table(spark, requests, "https://h/", os.path.join(scratch, "f"), transport=transport)
     assert landed.count() == 3 and raw_candidates_from(landed).count() == 0
+
+
+def test_report_state_ignores_replays_and_applies_removals(spark, scratch):
+    # Made-up change rows of two merges.
+    schema = ("request_id string, party string, tier string, district string, list_position bigint, "
+              "name string, gender string, sign int")
+    seats = spark.createDataFrame([("DPR RI", "X 1", 4)], "tier string, district string, seats int")
+    state = QuotaReportState(spark, os.path.join(scratch, "state"), seats, buckets=3)
+    first = spark.createDataFrame([("r", "P", "DPR RI", "KOTA X 1", 1, "a", "PEREMPUAN", 1),
+                                   ("r", "P", "DPR RI", "X 1", 2, "b", "LAKI-LAKI", 1),
+                                   ("r", "Q", "DPR RI", "Y 1", 1, "c", "PEREMPUAN", 1)], schema)
+    assert state.apply(first, 1) >= 1
+    assert state.apply(first, 1) == 0
+    got = {(r.party, r.district): (r.candidates, r.men, r.women, r.seats) for r in state.current().collect()}
+    assert got == {("P", "X 1"): (2, 1, 1, 4), ("Q", "Y 1"): (1, 0, 1, None)}
+    second = spark.createDataFrame([("r", "Q", "DPR RI", "Y 1", 1, "c", "PEREMPUAN", -1),
+                                    ("r", "P", "DPR RI", "X 1", 3, "d", "PEREMPUAN", 1)], schema)
+    state.apply(second, 2)
+    got = {(r.party, r.district): (r.candidates, r.women, r.quota_required) for r in state.current().collect()}
+    assert got == {("P", "X 1"): (3, 2, 1.0)}
