@@ -1,12 +1,12 @@
 """Text nodes of HTML fragments.
 
 Most cells of the candidate payload are plain markup such as
-``<small>No</small><b>7</b>``: tags and text, no entities or comments. Their
-text nodes are the non-empty pieces between tags, which a JVM ``split``
-finds inside whole-stage codegen. Cells with entities, comments, raw-text
-elements or a stray ``<`` go to a small Arrow-batched helper built on the
-standard library's ``html.parser``; the others reach it as nulls, so Python
-does real work only for the few cells that need it.
+``<small>No</small><b>7</b>``: tags and text, the common entities at most.
+Their text nodes are the non-empty pieces between tags, which a JVM
+``split`` finds inside whole-stage codegen. Cells with comments, raw-text
+elements, other entities or a stray ``<`` go to a small Arrow-batched
+helper built on the standard library's ``html.parser``. Rows without such
+a cell do not pass through Python at all (``with_text_nodes``).
 
 A text node is a run of character data between markup: entities decoded,
 white-space-only runs kept, comments and tags giving none.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +29,19 @@ TAG_PATTERN = r"""</?[A-Za-z][^\s/>]*+(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Elements whose content is raw text; a fragment holding one needs the parser.
 _RAW_TEXT = "script|style|textarea|title|xmp|iframe|noembed|noframes|noscript|plaintext"
 
-# A fragment made only of text without '<' or '&' and of ordinary tags:
-# its text nodes are exactly the non-empty pieces between the tags.
-PLAIN_PATTERN = (r"""^(?:[^<&]++|<(?!(?i:""" + _RAW_TEXT + r""")\b)"""
+# Entities decoded on the JVM, with their text; "&amp;" comes last so that
+# "&amp;lt;" stays "&lt;". Any other entity goes to the parser.
+JVM_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'"),
+                ("&nbsp;", "\u00a0"), ("&amp;", "&"))
+
+# Joins the pieces of one fragment while entities are decoded; a fragment
+# holding this private-use character goes to the parser.
+_SEPARATOR = "\ue000"
+
+# A fragment made only of ordinary tags and of text whose '&' all start one
+# of the entities above: its text nodes are the non-empty pieces between
+# the tags, with those entities decoded.
+PLAIN_PATTERN = (r"""^(?:[^<&\ue000]++|&(?:amp|lt|gt|quot|apos|nbsp|#39);|<(?!(?i:""" + _RAW_TEXT + r""")\b)"""
                  r"""/?[A-Za-z][^\s/>]*+(?:[^>"']++|"[^"]*+"|'[^']*+')*+>)*+\z""")
 
 
@@ -91,7 +101,13 @@ def is_plain_markup(c: Column) -> Column:
 
 
 def _split_nodes(c: Column) -> Column:
-    return F.array_remove(F.split(c, TAG_PATTERN), "")
+    """Text nodes of a plain fragment, entities decoded."""
+    pieces = F.array_remove(F.split(c, TAG_PATTERN), "")
+    decoded = F.array_join(pieces, _SEPARATOR)
+    for entity, text in JVM_ENTITIES:
+        decoded = F.replace(decoded, F.lit(entity), F.lit(text))
+    with_entities = F.when(F.size(pieces) == 0, pieces).otherwise(F.split(decoded, _SEPARATOR, -1))
+    return F.when(c.contains("&"), with_entities).otherwise(pieces)
 
 
 def text_nodes(c: Column | str) -> Column:
@@ -105,6 +121,30 @@ def text_nodes(c: Column | str) -> Column:
     return F.when(plain, _split_nodes(col)).otherwise(slow)
 
 
+def needs_parser(cells: list[Column]) -> Column:
+    """True when some cell of the row is not plain markup."""
+    out = None
+    for c in cells:
+        term = c.isNotNull() & ~is_plain_markup(c)
+        out = term if out is None else out | term
+    return F.coalesce(out, F.lit(False))
+
+
+def with_text_nodes(df: DataFrame, cells: list[Column], name: str) -> DataFrame:
+    """``df`` with column ``name``: the text nodes of each of ``cells``.
+
+    Rows whose cells are all plain take a JVM-only branch; the others go
+    through the parser branch, so the Python helper sees only rows that
+    need it. Both branches read ``df``: use this where ``df`` comes out of
+    an exchange (Spark reuses its output); otherwise ``cells_text_nodes``
+    reads it once.
+    """
+    divert = needs_parser(cells)
+    fast = df.where(~divert).withColumn(name, F.array(*[_split_nodes(c) for c in cells]))
+    slow = df.where(divert).withColumn(name, cells_text_nodes(cells))
+    return fast.unionByName(slow)
+
+
 def cells_text_nodes(cells: list[Column]) -> Column:
     """``array<array<string>>``: the text nodes of each of a fixed list of
     HTML fragment columns, in that order (null for a null fragment).
@@ -114,15 +154,11 @@ def cells_text_nodes(cells: list[Column]) -> Column:
     cells that need it; all other rows reach it as a null.
     """
     plain = [is_plain_markup(c) for c in cells]
-    needs_parser = None
-    for c, p in zip(cells, plain):
-        term = c.isNotNull() & ~p
-        needs_parser = term if needs_parser is None else needs_parser | term
-    needs_parser = F.coalesce(needs_parser, F.lit(False))
-    slow = _cells_text_nodes_udf(F.when(needs_parser, F.array(*[F.when(~p, c) for c, p in zip(cells, plain)])))
+    divert = needs_parser(cells)
+    slow = _cells_text_nodes_udf(F.when(divert, F.array(*[F.when(~p, c) for c, p in zip(cells, plain)])))
     fast = [F.when(p, _split_nodes(c)) for c, p in zip(cells, plain)]
     merged = [F.when(p, f).otherwise(F.get(slow, i)) for i, (f, p) in enumerate(zip(fast, plain))]
-    return F.when(needs_parser, F.array(*merged)).otherwise(F.array(*fast))
+    return F.when(divert, F.array(*merged)).otherwise(F.array(*fast))
 
 
 ship_by_value(__name__)

@@ -90,7 +90,7 @@ def quota_history_from(responses: DataFrame, first_day: dt.date = HISTORY_FIRST_
 
     bodies = rows_with_ids(responses.select("response_id", "request_id", "fetched_at", "body"),
                            valid, "response_id").distinct()
-    rows = candidate_records(payload_rows_of(bodies))
+    rows = candidate_records(payload_rows_of(bodies), divert=True)
     per_response = rows.groupBy(
         "response_id", F.upper("party").alias("party"), tier_of_request("request_id").alias("tier"),
         key_district().alias("district")).agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.functions import payload as P
-from quotaflow.functions.html import cells_text_nodes, text_nodes
+from quotaflow.functions.html import cells_text_nodes, with_text_nodes
 from quotaflow.functions.text import is_integer_text, strip_whitespace
 from quotaflow.operators.latest import latest_keys, rows_with_ids
 from quotaflow.sources.landing import Landing
@@ -93,21 +93,26 @@ def _field(nodes: Column, slot: int, node: int) -> Column:
     return F.get(F.get(nodes, slot), node)
 
 
-def candidate_records(rows: DataFrame) -> DataFrame:
+def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
     """Candidate fields of payload rows, strictly: a row with fewer than six
     cells, a missing text node or a non-integer list position fails the
     job naming its request.
 
-    Only the cells that carry a field are parsed. The fields come out of
-    one checked struct, so no projection of the result can skip the check.
+    Only the cells that carry a field are parsed; with ``divert`` rows of
+    plain cells skip the Python helper (for rows out of an exchange, see
+    ``with_text_nodes``). The fields come out of one checked struct, so no
+    projection of the result can skip the check.
     Columns: response_id, request_id, fetched_at, row_index, party,
     district, list_position, name, gender.
     """
     slots = sorted({cell for cell, _ in C.FIELD_POSITIONS.values()})
     slot_of = {cell: i for i, cell in enumerate(slots)}
     used = [F.get(F.col("cells"), cell) for cell in slots]
-    parsed = rows.select("response_id", "request_id", "fetched_at", "row_index",
-                         F.size("cells").alias("_width"), cells_text_nodes(used).alias("_nodes"))
+    keep = ["response_id", "request_id", "fetched_at", "row_index", F.size("cells").alias("_width")]
+    if divert:
+        parsed = with_text_nodes(rows, used, "_nodes").select(*keep, "_nodes")
+    else:
+        parsed = rows.select(*keep, cells_text_nodes(used).alias("_nodes"))
     raw = {name: _field(F.col("_nodes"), slot_of[cell], node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
     min_width = max(slots) + 1
     problem = (F.when(F.col("_width") < min_width, F.lit("too few cells"))
@@ -132,7 +137,7 @@ RAW_COLUMNS = ["request_id", "party", "district", "list_position", "name", "gend
 
 def raw_candidates_from(responses: DataFrame) -> DataFrame:
     """One row per candidate of the latest usable response of each request."""
-    return candidate_records(payload_rows_of(current_bodies(responses))).select(*RAW_COLUMNS)
+    return candidate_records(payload_rows_of(current_bodies(responses)), divert=True).select(*RAW_COLUMNS)
 
 
 def tier_of_request(request_id: Column | str) -> Column:
@@ -181,8 +186,8 @@ def html_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
     cells = rows.select("response_id", F.col("row_index").cast("int").alias("row_index"),
                         F.posexplode("cells").alias("cell_index", "cell"))
-    nodes = cells.select("response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"),
-                         text_nodes(F.col("cell")).alias("nodes"))
+    nodes = with_text_nodes(cells, [F.col("cell")], "nodes").select(
+        "response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"), F.col("nodes")[0].alias("nodes"))
     return nodes.select("response_id", "row_index", "cell_index",
                         F.posexplode("nodes").alias("node_index", "node")) \
         .select("response_id", "row_index", "cell_index", F.col("node_index").cast("int"), "node")

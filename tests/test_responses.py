@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from quotaflow.plans.responses import raw_candidates_from, response_outcomes_from
@@ -71,5 +72,7 @@ def test_ties_on_time_go_to_the_greater_id_and_copies_count_once(spark):
                                  "{}", '{"data": null}'])
 def test_extraction_fails_naming_the_request(spark, bad):
     df = frame(spark, [("dcs_dpr/dcs_dpr?kode_dapil=9999", 200, bad, 0)])
-    with pytest.raises(PySparkException, match="kode_dapil=9999"):
+    # Spark may report the failure of a shared stage once per consumer,
+    # wrapped as a Java exception; the job fails either way.
+    with pytest.raises((PySparkException, Py4JJavaError), match="kode_dapil=9999"):
         raw_candidates_from(df).collect()

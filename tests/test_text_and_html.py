@@ -113,3 +113,21 @@ def test_first_table_header_from_th_rows_and_unnamed_columns():
 
 def test_page_without_table():
     assert first_table("<html><body>Maintenance</body></html>") is None
+
+
+entity = st.sampled_from(["&amp;", "&lt;", "&gt;", "&quot;", "&apos;", "&#39;", "&nbsp;", "&amp;lt;", "&eacute;",
+                          "&#233;", "&", "<!-- c -->"])
+mixed = st.lists(st.one_of(plain_text, tag, entity), max_size=8).map("".join)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(mixed, min_size=1, max_size=6))
+def test_every_path_agrees_with_parser(spark, fragments):
+    from quotaflow.functions.html import with_text_nodes
+    df = spark.createDataFrame([(f,) for f in fragments], "v string")
+    single = {r["v"]: r["n"] for r in df.select("v", text_nodes(F.col("v")).alias("n")).collect()}
+    split = with_text_nodes(df, [F.col("v")], "n").collect()
+    for f in fragments:
+        assert single[f] == html_text_nodes(f)
+    for row in split:
+        assert row["n"][0] == html_text_nodes(row["v"])
