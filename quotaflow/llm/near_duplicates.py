@@ -8,13 +8,13 @@ candidates. Links are found in two passes:
 
 1. In each band's groups every document is compared with a few leaders, drawn
    by hash, and linked documents are joined to components.
-2. Only groups that still hold several components are looked at again. Inside
-   a task the registers of documents from different components are compared;
-   pairs that may be similar, by the likelihood of their registers, go on.
+2. Only groups that still hold several components are looked at again. Tasks
+   compare the documents of different components until a link joins them.
 
-Both passes confirm links on the full sets. No group of candidates is
+Pairs that can't be similar, by the likelihood of their registers, are passed
+over; all others are confirmed on the full sets. No group of candidates is
 gathered whole: leaders are found by partial sums, and large groups are dealt
-over several tasks.
+over several tasks in blocks.
 
 Defined results: a missing text is an empty one; documents without words are
 linked with nothing; documents with equal sets are linked; an empty table
@@ -48,7 +48,7 @@ RATE = 20.0
 LARGEST_REGISTER = (1 << 16) - 1
 
 LEADERS = 4
-GROUP_ROWS = 2000  # of a group that one task compares
+BLOCK_SHINGLES = 2_000_000  # of a group's documents that one task compares with as many
 # How much less likely than at its best a pair may be at the wanted
 # similarity; 12.5 is five standard deviations.
 LIKELIHOOD_MARGIN = 12.5
@@ -97,9 +97,9 @@ def ddl(fields: str):
 
 
 def grouped(sets: DataFrame) -> DataFrame:
-    """``band`` and ``node`` for every group of candidates with two or more."""
+    """``band``, its ``number`` and ``node`` for every group of candidates with two or more."""
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * ROWS * 2 + 1, ROWS * 2)) for i in range(BANDS)])
-    rows = sets.select("node", F.explode(bands).alias("band"))
+    rows = sets.select("node", F.posexplode(bands).alias("number", "band"))
     several = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return rows.join(several, "band")
 
@@ -163,51 +163,67 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     return joined.where(allowed("ra", "rb", "na", "nb")).select("a", "b")
 
 
+def are_similar(one: bytes, other: bytes, similarity: float) -> bool:
+    """Whether two full sets have the similarity, in whole numbers."""
+    x, y = np.frombuffer(one, dtype="<u8"), np.frombuffer(other, dtype="<u8")
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= round(100 * similarity) * (len(x) + len(y) - common)
+
+
 def confirmed(pairs: DataFrame, full_sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets have the similarity, in exact arithmetic."""
-    percent = round(100 * similarity)
+    """The pairs (a, b) whose full sets have the similarity."""
 
     @F.pandas_udf("boolean")
     def similar(one: pd.Series, other: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(one, other, strict=True):
-            x, y = np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(found, dtype=bool)
+        return pd.Series([are_similar(x, y, similarity) for x, y in zip(one, other, strict=True)], dtype=bool)
 
     first = full_sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     second = full_sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     return pairs.join(first, "a").join(second, "b").where(similar("sa", "sb")).select("a", "b")
 
 
-def pairs_across(groups: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of nodes from different components in the same group.
-
-    Nodes outside the component of the group's first leader meet all others;
-    a large group's rows are dealt over several tasks, and only those nodes
-    go to each of them.
-    """
-
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node", ignore_index=True)
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows of groups dealt to blocks (i, j), so that each node outside the
+    group's main component asks every node of the group in one block."""
+    weight = F.col("n_shingles")
+    sizes = rows.groupBy("band").agg(
+        F.ceil(F.sum(weight) / BLOCK_SHINGLES).cast("int").alias("columns"),
+        F.ceil(F.sum(F.when(F.col("outside"), weight)) / BLOCK_SHINGLES).cast("int").alias("lines"))
+    rows = rows.join(sizes, "band")
+    line, column = F.pmod(F.xxhash64("node"), "lines").cast("int"), F.pmod(F.xxhash64("node"), "columns").cast("int")
+    asked = rows.select("*", F.lit(False).alias("asks"), column.alias("j"),
+                        F.explode(F.sequence(F.lit(0), F.col("lines") - 1)).alias("i"))
+    asking = rows.where("outside").select("*", F.lit(True).alias("asks"), line.alias("i"),
+                                          F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
+    return asked.unionByName(asking).drop("lines", "columns")
+
+
+def links_across(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join the components of a group wherever two of their
+    nodes are similar. Components that a task has joined aren't compared."""
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy()
         node, component, size = (rows[c].to_numpy() for c in ("node", "component", "n_shingles"))
-        home, band, values = rows["home"].to_numpy(), rows["band"].iloc[0], matrix(rows["registers"])
-        found = []
-        for i in np.flatnonzero(rows["outside"]):
-            # A pair is compared where the second node is at home; of two
-            # nodes outside, the larger one is the second.
-            other = np.flatnonzero(home & (component != component[i]) & (~rows["outside"] | (node > node[i])))
-            other = other[np.minimum(size[other], size[i]) >= similarity * np.maximum(size[other], size[i])]
-            if len(other):
-                one = np.broadcast_to(values[i], (len(other), REGISTERS))
-                other = other[compared(one, values[other], np.full(len(other), size[i]), size[other], similarity)]
-                found.append(np.stack([np.full(len(other), node[i]), node[other]], axis=1))
-        both = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
-        return pd.DataFrame({"a": both.min(axis=1), "b": both.max(axis=1)}) if len(both) else pd.DataFrame(
-            {"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})
-
-    return groups.groupBy("band", "part").applyInPandas(pairs, "a long, b long").distinct()
+        outside, number = rows["outside"].to_numpy(), rows["number"].iloc[0]
+        values, shingles = matrix(rows["registers"]), rows["shingles"].to_numpy()
+        component, found = component.copy(), []
+        for i in np.flatnonzero(asks):
+            # Of two nodes outside the main component the smaller one asks.
+            other = np.flatnonzero(~asks & (component != component[i]) & (~outside | (node > node[i])))
+            one = np.broadcast_to(values[i], (len(other), REGISTERS))
+            other = other[compared(one, values[other], np.full(len(other), size[i]), size[other], similarity)]
+            same = values[other] == values[i]
+            # Pairs that meet in several groups are compared in the first.
+            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == number
+            other = other[first][np.argsort(-same[first].sum(axis=1), kind="stable")]
+            for j in other:
+                if component[i] != component[j] and are_similar(shingles[i], shingles[j], similarity):
+                    found.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return blocks.groupBy("band", "i", "j").applyInPandas(links, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -235,19 +251,17 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float
 
     # What was no leader and isn't in one component with its group is left.
     label = joined.select("node", "component")
-    rest = (open_groups.select("band", "node", F.col("leaders")[0].alias("leader"), "size")
+    rest = (open_groups.select("band", "number", "node", F.col("leaders")[0].alias("leader"))
             .join(label, "node", "left").withColumn("component", F.coalesce("component", "node")))
     lead = label.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     rest = rest.join(lead, "leader", "left").withColumn("main", F.coalesce("main", "leader"))
-    several = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    several = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = several.where("low < high")
     rest = rest.join(several.select("band"), "band", "left_semi")
-    parts = F.ceil(F.col("size") / GROUP_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    outside = F.col("component") != F.col("main")
-    rest = (rest.select("band", "node", "component", outside.alias("outside"), own.alias("own"),
-                        F.explode(F.when(outside, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))).alias("part"))
-            .withColumn("home", F.col("own") == F.col("part")).drop("own").join(sets, "node"))
-    more = confirmed(stored(pairs_across(rest, similarity)), full_sets, similarity)
+    rest = (rest.select("band", "number", "node", "component", (F.col("component") != F.col("main")).alias("outside"))
+            .join(sets.select("node", "n_shingles"), "node"))
+    blocks = in_blocks(rest).join(sets.select("node", "registers"), "node").join(full_sets, "node")
+    more = links_across(blocks, similarity)
     labels = components(links.union(more))
 
     by_set = stored(nodes.join(labels, "node", "left").select("set_digest", F.coalesce("component", "node")
