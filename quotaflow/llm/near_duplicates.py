@@ -99,7 +99,7 @@ def ddl(fields: str):
 def grouped(sets: DataFrame) -> DataFrame:
     """``band``, its ``number`` and ``node`` for every group of candidates with two or more."""
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * ROWS * 2 + 1, ROWS * 2)) for i in range(BANDS)])
-    rows = sets.select("node", F.posexplode(bands).alias("number", "band"))
+    rows = sets.select("node", "n_shingles", F.posexplode(bands).alias("number", "band"))
     several = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return rows.join(several, "band")
 
@@ -251,17 +251,17 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float
 
     # What was no leader and isn't in one component with its group is left.
     label = joined.select("node", "component")
-    rest = (open_groups.select("band", "number", "node", F.col("leaders")[0].alias("leader"))
+    rest = (open_groups.select("band", "number", "node", "n_shingles", F.col("leaders")[0].alias("leader"))
             .join(label, "node", "left").withColumn("component", F.coalesce("component", "node")))
     lead = label.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     rest = rest.join(lead, "leader", "left").withColumn("main", F.coalesce("main", "leader"))
     several = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     several = several.where("low < high")
     rest = rest.join(several.select("band"), "band", "left_semi")
-    rest = (rest.select("band", "number", "node", "component", (F.col("component") != F.col("main")).alias("outside"))
-            .join(sets.select("node", "n_shingles"), "node"))
-    blocks = in_blocks(rest).join(sets.select("node", "registers"), "node").join(full_sets, "node")
-    more = links_across(blocks, similarity)
+    rest = rest.select("band", "number", "node", "n_shingles", "component",
+                       (F.col("component") != F.col("main")).alias("outside"))
+    content = full_sets.join(sets.select("node", "registers"), "node")
+    more = links_across(in_blocks(rest).join(content, "node"), similarity)
     labels = components(links.union(more))
 
     by_set = stored(nodes.join(labels, "node", "left").select("set_digest", F.coalesce("component", "node")
