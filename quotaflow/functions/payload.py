@@ -4,11 +4,12 @@ A status-200 body is a JSON object whose ``data`` member is an array of
 rows, each row an array of HTML cells. All checks here run on the JVM:
 
 * ``from_json`` reads ``data`` as ``array<array<string>>`` in one pass;
-* ``json_array_length`` over the body wrapped in brackets proves the body
-  holds exactly one JSON value, which ``from_json`` alone does not (it
-  accepts valid JSON followed by junk);
-* ``get_json_object`` is consulted only for the rare bodies whose ``data``
-  did not read as rows, to tell a missing or null member from another shape.
+* the body put into an array and into an object must parse both ways, which
+  proves that it holds exactly one JSON value; ``from_json`` alone accepts
+  valid JSON followed by junk;
+* the rare bodies whose ``data`` did not read as complete rows are parsed
+  again as variants, to tell a missing member, an empty row and a row of
+  another shape from each other.
 """
 
 from __future__ import annotations
@@ -37,14 +38,29 @@ def _col(c: Column | str) -> Column:
 def is_single_json(body: Column | str) -> Column:
     """True when the text is exactly one JSON value (white space around allowed)."""
     b = _col(body)
-    wrapped = F.concat(F.lit("["), b, F.lit("\n]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("\n]"))) == 1
+    strict = F.try_parse_json(F.concat(F.lit('{"value":'), b, F.lit("\n}"))).isNotNull()
+    return F.coalesce(alone & strict, F.lit(False))
+
+
+def _elements(body: Column) -> Column:
+    """The elements of ``data`` as variants; null when it is no array."""
+    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+
+
+def _as_row(element: Column) -> Column:
+    """An element's cells; one that is no array counts as a single cell."""
+    return F.coalesce(F.try_variant_get(element, "$", "array<string>"),
+                      F.array(F.try_variant_get(element, "$", "string")))
 
 
 def payload_data(body: Column | str) -> Column:
     """The ``data`` member as ``array<array<string>>``; null when it is
-    missing, null, or not an array of arrays."""
-    return F.from_json(_col(body), PAYLOAD_SCHEMA)["data"]
+    missing, null, or not an array."""
+    b = _col(body)
+    # Kept as the one element of an array, so that it is parsed once.
+    complete = F.filter(F.array(F.from_json(b, PAYLOAD_SCHEMA)["data"]), rows_complete)
+    return F.coalesce(F.get(complete, 0), F.transform(_elements(b), _as_row))
 
 
 def data_text(body: Column | str) -> Column:
@@ -64,14 +80,17 @@ def basic_outcome(status: Column | str, body: Column | str) -> Column:
     ``usable`` here, and the candidate extraction rejects it.
     """
     s, b = _col(status), _col(body)
-    data = payload_data(b)
-    raw = data_text(b)
+    data = F.from_json(b, PAYLOAD_SCHEMA)["data"]
+    elements = _elements(b)
+    blank = F.exists(elements, lambda e: F.coalesce(
+        F.try_variant_get(e, "$", "string").isin("", "[]", "{}"), F.lit(True)))
     return (F.when(s.isNull(), F.lit(NO_RESPONSE))
             .when(s != 200, F.lit(NOT_OK))
             .when(b.isNull() | ~is_single_json(b), F.lit(NOT_JSON))
-            .when(data.isNull() & (raw.isNull() | ~F.ltrim(raw).startswith("[")), F.lit(NO_DATA))
-            .when(data.isNull() | ~rows_complete(data), F.lit(SPOILED))
             .when(F.size(data) == 0, F.lit(EMPTY))
+            .when(rows_complete(data), F.lit(USABLE))
+            .when(elements.isNull(), F.lit(NO_DATA))
+            .when(blank, F.lit(SPOILED))
             .otherwise(F.lit(USABLE)))
 
 

@@ -4,8 +4,8 @@ The winner of each key is found by an aggregate over the key and the
 ordering columns only, which Spark pre-aggregates on the map side, so a key
 holding a large share of the rows costs one partial result per task rather
 than one task holding all of them. The wide rows of the winners are then
-fetched back by a semi join on their unique id, which adaptive execution
-turns into a broadcast join when the winners are few.
+fetched back by a semi join on their unique id, which is a broadcast join
+where the winners were counted and are few.
 
 When the order is a timestamp followed by a bigint id, both are folded
 into one ``decimal(38,0)`` key (microseconds since the epoch times 10^20,
@@ -22,6 +22,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.utils import AnalysisException
+
+from quotaflow.session import checkpoint_dir
 
 _ID_SHIFT = Decimal(2 ** 63)
 _SCALE = Decimal(10 ** 20)
@@ -62,6 +65,37 @@ def latest_keys(df: DataFrame, key: str | Sequence[str], order: Sequence[str], i
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking])
 
 
+# Ids that are broadcast at most, about 16 MB of them.
+BROADCAST_IDS = 1_000_000
+
+
+def few_or_all(ids: DataFrame) -> DataFrame:
+    """The rows of ``ids`` stored, and marked for a broadcast if they are few."""
+    checkpoint_dir(ids.sparkSession)
+    ids = ids.checkpoint()
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+
+
 def rows_with_ids(df: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """Rows of ``df`` whose ``id_column`` occurs in ``ids``."""
-    return df.join(ids.select(id_column), id_column, "left_semi")
+    """Rows of ``df`` whose ``id_column`` occurs in ``ids``. The rows stay
+    where they are unless there are too many ids to send to every task."""
+    return df.join(few_or_all(ids.select(id_column).distinct()), id_column, "left_semi")
+
+
+def one_copy_each(df: DataFrame, id_column: str) -> DataFrame:
+    """One row of those that share an id and are copies of each other.
+
+    Rows read from files are told apart by their place in them, so only the
+    surplus copies' places are looked up and no row moves; rows from
+    elsewhere are compared as a whole.
+    """
+    try:
+        places = df.select(id_column, F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return df.distinct()
+    first = places.groupBy(id_column).agg(F.min(F.struct("_file", "_row")).alias("_first"),
+                                          F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    surplus = places.join(first, id_column).where(F.struct("_file", "_row") != F.col("_first"))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(few_or_all(surplus.select("_file", "_row")), ["_file", "_row"], "left_anti").select(df.columns)

@@ -18,6 +18,11 @@ from pyspark.sql.utils import AnalysisException
 MANIFEST_SCHEMA = "bucket int, version int, rows bigint, v int"
 
 
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed because there are no files yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class VersionedBuckets:
     """Rows of ``schema`` (DDL) in ``buckets`` buckets under ``root``."""
 
@@ -34,7 +39,9 @@ class VersionedBuckets:
         """Entries of the newest manifest; empty for a new table."""
         try:
             table = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(self.root, "manifest"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_written(error):
+                raise
             return []
         newest = table.agg(F.max("v")).first()[0]
         if newest is None:
@@ -63,7 +70,9 @@ class VersionedBuckets:
         rows.select(*self.columns(), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
         try:
             counts = {r.bucket: r["count"] for r in self.spark.read.parquet(path).groupBy("bucket").count().collect()}
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_written(error):
+                raise
             counts = {}
         entries = {e["bucket"]: (e["version"], e["rows"]) for e in manifest}
         for b in touched:

@@ -98,7 +98,7 @@ def stale_requests(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEF
 def refetch_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested districts that still have no usable response."""
     index = response_index(Landing(spark, data_dir).responses)
-    ok = index.where(F.col("usable")).select("request_id")
+    ok = index.where(F.col("usable")).select("request_id").distinct()
     return requests_job(spark, data_dir).join(ok, "request_id", "left_anti")
 
 

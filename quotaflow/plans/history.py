@@ -1,10 +1,10 @@
 """How candidate lists changed over the crawl.
 
 ``candidate_list_changes`` compares each usable response with the one
-before it for the same request. The predecessor comes from a
-range-partitioned pass (see ``operators.sequence``), so the request that is
-polled all the time spreads over many tasks; the set differences are
-anti joins keyed by (response, candidate), which spread evenly too.
+before it for the same request. Responses are linked within days and then
+across them (see ``operators.sequence``), so the request that is polled all
+the time spreads over many tasks. Only pairs whose data differ are expanded
+to candidates.
 
 ``quota_status_history`` replays the quota groups as known at the end of
 each day. A request's responses are first reduced to the last usable one
@@ -27,9 +27,10 @@ from quotaflow.operators.quota import required_count
 from quotaflow.operators.sequence import with_previous
 from quotaflow.plans.audits import utc_date
 from quotaflow.plans.quota import key_district
-from quotaflow.functions.payload import basic_outcome
+from quotaflow.functions.payload import basic_outcome, data_text
 from quotaflow.plans.responses import (candidate_records, is_usable, payload_rows_of, response_index,
                                        tier_of_request, unified_gender)
+from quotaflow.session import checkpoint_dir
 from quotaflow.sources.landing import Landing
 
 TUPLE_COLUMNS = ["party", "list_position", "name", "gender"]
@@ -38,21 +39,25 @@ TUPLE_COLUMNS = ["party", "list_position", "name", "gender"]
 def list_changes_from(responses: DataFrame) -> DataFrame:
     """Candidates added or removed between consecutive usable responses.
 
-    Each usable response's candidate tuples are read once and play two
-    roles: the new side of the pair (previous, itself) and the old side of
-    the pair (itself, next). Grouping on (pair, tuple) then tells added
-    tuples (new side only) from removed ones (old side only) in a single
-    shuffle; copies of a response fold into the same groups.
+    A digest of ``data`` tells which pairs can differ; only their bodies are
+    decoded. Each candidate tuple plays two roles: the new side of the pair
+    (previous, itself) and the old side of the pair (itself, next). Grouping
+    on (pair, tuple) then tells added tuples (new side only) from removed
+    ones (old side only) in a single shuffle; copies of a response fold into
+    the same groups.
     """
-    index = response_index(responses).where(F.col("usable"))
-    order = index.select("request_id", "fetched_at", "response_id").distinct()
-    linked = with_previous(order, "request_id", ["fetched_at"], "response_id", "previous_id")
-    pairs = linked.where(F.col("previous_id").isNotNull())
+    checkpoint_dir(responses.sparkSession)
+    digests = responses.where(is_usable(basic_outcome("status", "body"))).select(
+        "request_id", "fetched_at", "response_id", F.sha2(data_text("body"), 256).alias("digest")).distinct().checkpoint()
+    linked = with_previous(digests, "request_id", ["fetched_at"], "response_id", utc_date("fetched_at"))
+    before = digests.select(F.col("response_id").alias("previous_id"), F.col("digest").alias("previous_digest"))
+    pairs = (linked.join(before, "previous_id").where(F.col("digest") != F.col("previous_digest"))
+             .select("request_id", "fetched_at", "response_id", "previous_id").checkpoint())
     roles = pairs.select(F.col("response_id").alias("member"), F.col("response_id").alias("pair"),
                          F.lit(True).alias("new")).unionByName(
         pairs.select(F.col("previous_id").alias("member"), F.col("response_id").alias("pair"),
                      F.lit(False).alias("new")))
-    usable = responses.where(is_usable(basic_outcome("status", "body")))
+    usable = rows_with_ids(responses, roles.select(F.col("member").alias("response_id")), "response_id")
     rows = candidate_records(payload_rows_of(usable.select("response_id", "request_id", "fetched_at", "body")))
     tuples = rows.select(F.col("response_id").alias("member"), *TUPLE_COLUMNS)
     sides = tuples.join(roles, "member").groupBy("pair", *TUPLE_COLUMNS).agg(

@@ -4,13 +4,14 @@ each request stands on, payload rows and their text nodes.
 Bodies are the bulk of the data. Decisions about responses are made on a
 narrow index (ids, times and an outcome computed on the JVM), and bodies
 are touched again only for the responses chosen. Copies of a recorded row
-share its ``response_id``; jobs that need one copy per response use
-``distinct`` over the narrow columns they keep, which stays a hash
-aggregate with map-side combining.
+share its ``response_id``; jobs that need one copy per response drop the
+surplus ones by their place in the files, so no body is shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from quotaflow import constants as C
 from quotaflow.functions import payload as P
 from quotaflow.functions.html import cells_text_nodes, with_text_nodes
 from quotaflow.functions.text import is_integer_text, strip_whitespace
-from quotaflow.operators.latest import latest_keys, rows_with_ids
+from quotaflow.operators.latest import latest_keys, one_copy_each, rows_with_ids
+from quotaflow.session import work_dir
 from quotaflow.sources.landing import Landing
 
 USABLE_OUTCOMES = (P.EMPTY, P.USABLE)
@@ -58,15 +60,15 @@ def latest_usable(index: DataFrame) -> DataFrame:
 def chosen_bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """One copy of each chosen response: response_id, request_id,
     fetched_at, body."""
-    picked = rows_with_ids(responses.select("response_id", "request_id", "fetched_at", "body"), chosen, "response_id")
-    return picked.distinct()
+    picked = rows_with_ids(one_copy_each(responses, "response_id"), chosen, "response_id")
+    return picked.select("response_id", "request_id", "fetched_at", "body")
 
 
 def usable_bodies(responses: DataFrame) -> DataFrame:
     """One copy of every usable response: response_id, request_id,
     fetched_at, body."""
-    usable = responses.where(is_usable(P.basic_outcome("status", "body")))
-    return usable.select("response_id", "request_id", "fetched_at", "body").distinct()
+    usable = one_copy_each(responses, "response_id").where(is_usable(P.basic_outcome("status", "body")))
+    return usable.select("response_id", "request_id", "fetched_at", "body")
 
 
 def current_bodies(responses: DataFrame, strict: bool = True) -> DataFrame:
@@ -100,8 +102,8 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
 
     Only the cells that carry a field are parsed; with ``divert`` rows of
     plain cells skip the Python helper (for rows out of an exchange, see
-    ``with_text_nodes``). The fields come out of one checked struct, so no
-    projection of the result can skip the check.
+    ``with_text_nodes``). The check is a filter, which no use of the result
+    can skip.
     Columns: response_id, request_id, fetched_at, row_index, party,
     district, list_position, name, gender.
     """
@@ -121,15 +123,14 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
     message = F.concat(problem, F.lit(" in request "), F.col("request_id"), F.lit(" (response "),
                        F.col("response_id").cast("string"), F.lit(", row "), F.col("row_index").cast("string"),
                        F.lit(")"))
-    fields = F.struct(
+    checked = parsed.where(F.when(problem.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True))
+    return checked.select(
+        "response_id", "request_id", "fetched_at", "row_index",
         strip_whitespace(raw["party"]).alias("party"),
         strip_whitespace(raw["district"]).alias("district"),
         strip_whitespace(raw["list_position"]).cast("bigint").alias("list_position"),
         strip_whitespace(raw["name"]).alias("name"),
         strip_whitespace(raw["gender"]).alias("gender"))
-    checked = F.when(problem.isNotNull(), F.raise_error(message)).otherwise(fields)
-    return parsed.select("response_id", "request_id", "fetched_at", "row_index", checked.alias("_r")) \
-        .select("response_id", "request_id", "fetched_at", "row_index", "_r.*")
 
 
 RAW_COLUMNS = ["request_id", "party", "district", "list_position", "name", "gender"]
@@ -137,7 +138,7 @@ RAW_COLUMNS = ["request_id", "party", "district", "list_position", "name", "gend
 
 def raw_candidates_from(responses: DataFrame) -> DataFrame:
     """One row per candidate of the latest usable response of each request."""
-    return candidate_records(payload_rows_of(current_bodies(responses)), divert=True).select(*RAW_COLUMNS)
+    return candidate_records(payload_rows_of(current_bodies(responses))).select(*RAW_COLUMNS)
 
 
 def tier_of_request(request_id: Column | str) -> Column:
@@ -186,8 +187,8 @@ def html_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
     cells = rows.select("response_id", F.col("row_index").cast("int").alias("row_index"),
                         F.posexplode("cells").alias("cell_index", "cell"))
-    nodes = with_text_nodes(cells, [F.col("cell")], "nodes").select(
-        "response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"), F.col("nodes")[0].alias("nodes"))
+    nodes = cells.select("response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"),
+                         cells_text_nodes([F.col("cell")])[0].alias("nodes"))
     return nodes.select("response_id", "row_index", "cell_index",
                         F.posexplode("nodes").alias("node_index", "node")) \
         .select("response_id", "row_index", "cell_index", F.col("node_index").cast("int"), "node")
@@ -220,25 +221,36 @@ def rows_well_formed(cells: Column) -> Column:
 def response_outcomes_from(responses: DataFrame) -> DataFrame:
     """Outcome of every distinct response, ``malformed`` included.
 
-    Every recorded row is classified where it lies; copies give equal
-    narrow rows, so only ids, times and outcomes are deduplicated, never
-    bodies. Rows of usable responses are checked one by one and folded back
-    per response; all rows of one response sit in one partition, so the
-    map-side combine leaves one row per response to shuffle.
+    Bodies are read once. Every recorded row is classified where it lies and
+    the rows of usable ones are checked one by one, then folded back per
+    response; copies fold into the same result, and what is shuffled is
+    narrow.
     """
-    staged = responses.select("response_id", "request_id", "fetched_at", "body",
-                              P.basic_outcome("status", "body").alias("basic"))
-    rows = staged.where(F.col("basic") == P.USABLE).select(
-        "response_id", F.explode(P.payload_data("body")).alias("cells"))
-    malformed = (rows.select("response_id", rows_well_formed(F.col("cells")).alias("ok"))
-                 .groupBy("response_id").agg(F.bool_and("ok").alias("ok"))
-                 .where(~F.col("ok")).select("response_id", F.lit(True).alias("malformed")))
-    narrow = staged.select("response_id", "request_id", "fetched_at", "basic").distinct()
-    joined = narrow.join(malformed, "response_id", "left")
-    outcome = F.when(F.coalesce(F.col("malformed"), F.lit(False)), F.lit(P.MALFORMED)).otherwise(F.col("basic"))
-    return joined.select("response_id", "request_id", "fetched_at", outcome.alias("outcome"))
-
-
-def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct response classified by what extraction does with it."""
-    return response_outcomes_from(Landing(spark, data_dir).responses)
+    basic = P.basic_outcome("status", "body")
+    staged = responses.select("response_id", "request_id", "fetched_at", "body", basic.alias("basic"))
+    rows = staged.select("response_id", "request_id", "fetched_at", "basic", F.explode_outer(
+        F.when(F.col("basic") == P.USABLE, P.payload_data("body"))).alias("cells"))
+    checked = rows.select("response_id", "request_id", "fetched_at", "basic", (
+        F.col("cells").isNull() | rows_well_formed(F.col("cells"))).alias("ok"))
+    folded = checked.groupBy("response_id", "request_id", "fetched_at", "basic").agg(F.bool_and("ok").alias("ok"))
+    return folded.select("response_id", "request_id", "fetched_at",
+                         F.when(F.col("ok"), F.col("basic")).otherwise(P.MALFORMED).alias("outcome"))
+
+
+def quarantine(responses: DataFrame, outcomes: DataFrame, path: str) -> None:
+    """Write every response that isn't usable, with its outcome, to a new
+    table at ``path``."""
+    refused = outcomes.where(F.col("outcome") != P.USABLE).select("response_id", "outcome")
+    one_copy_each(responses, "response_id").join(refused, "response_id").write.parquet(path)
+
+
+def response_outcomes(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every distinct response classified by what extraction does with it.
+
+    Responses that aren't usable are written to ``quarantine_path``, by
+    default a new folder for each run below the checkpoint folder."""
+    responses = Landing(spark, data_dir).responses
+    path = quarantine_path or work_dir(spark, f"quarantine/{uuid.uuid4().hex}")
+    outcomes = response_outcomes_from(responses).checkpoint()
+    quarantine(responses, outcomes, path)
+    return outcomes

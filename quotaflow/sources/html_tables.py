@@ -26,9 +26,13 @@ CELL_SCHEMA = "page_id bigint, row_number int, column_name string, value string"
 _SKIP_TEXT = {"script", "style", "template"}
 
 
+# A cell that is wider than this is cut; each column of it takes memory.
+WIDEST_CELL = 65534
+
+
 def _span(value: str | None) -> int:
     try:
-        return max(1, min(int((value or "1").strip()), 65534))
+        return max(1, int((value or "1").strip()))
     except ValueError:
         return 1
 
@@ -87,7 +91,7 @@ class _FirstTableParser(HTMLParser):
             if self._row is None:
                 self._row = []
             a = dict(attrs)
-            self._cell = [[], tag == "th", _span(a.get("rowspan")), _span(a.get("colspan"))]
+            self._cell = [[], tag == "th", _span(a.get("rowspan")), min(_span(a.get("colspan")), WIDEST_CELL)]
 
     def handle_endtag(self, tag):
         if self.done:

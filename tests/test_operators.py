@@ -14,9 +14,9 @@ def test_with_previous_matches_sorting_even_for_a_hot_key(spark):
     rows = []
     for i in range(3000):
         key = "hot" if i % 3 else f"k{rnd.randrange(40)}"
-        rows.append((key, rnd.randrange(500), i))
+        rows.append((key, rnd.randrange(500), 2 ** 60 + i))
     df = spark.createDataFrame(rows, "k string, t int, id bigint")
-    got = {r.id: r.previous_id for r in with_previous(df, "k", ["t"], "id", partitions=7).collect()}
+    got = {r.id: r.previous_id for r in with_previous(df, "k", ["t"], "id", F.floor(F.col("t") / 50)).collect()}
     want = {}
     ordered = sorted(rows)
     for before, after in zip([None] + ordered, ordered):

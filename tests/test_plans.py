@@ -2,7 +2,7 @@
 
 from conftest import landing
 from quotaflow.plans.quota import quota_report_from
-from quotaflow.plans.responses import response_index
+from quotaflow.plans.responses import html_text_nodes, payload_rows, raw_candidates, response_index
 from quotaflow.sources.landing import Landing
 
 
@@ -25,3 +25,12 @@ def test_response_index_reads_only_needed_columns_without_python(spark):
     text = plan(df)
     assert "ArrowEvalPython" not in text
     assert "error" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_bodies_are_never_shuffled(spark):
+    for job in (payload_rows, html_text_nodes, raw_candidates):
+        df = job(spark, landing("sf0.001"))
+        details = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        exchanges = [part for part in details.split("\n\n") if ") Exchange" in part]
+        assert not [part for part in exchanges if "body#" in part]

@@ -10,7 +10,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from quotaflow.plans.responses import raw_candidates_from, response_outcomes_from
+from conftest import landing
+from quotaflow.plans.responses import raw_candidates_from, response_outcomes, response_outcomes_from
 from quotaflow.sources.landing import RESPONSES_SCHEMA
 
 T0 = dt.datetime(2023, 9, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -49,6 +50,28 @@ def test_outcome_classes(spark):
                    13: "spoiled"}
 
 
+@pytest.mark.parametrize("text, outcome", [
+    ("{'data': []}", "not_json"), ('{"data": []}] junk', "not_json"), ('{"data": ["a\tb"]}', "not_json"),
+    ('1, "x": 2', "not_json"), ('{"data": "[x]"}', "no_data"), ('{"data": [[]]}', "spoiled"),
+    ('{"data": ["x"]}', "malformed"), ('{"data": [["a"], "x"]}', "malformed")])
+def test_outcomes_of_unusual_bodies(spark, text, outcome):
+    assert outcomes(spark, [("a", 200, text, 0)]) == {1: outcome}
+
+
+def test_counting_does_not_skip_the_check(spark):
+    for text in (body([row()[:5]]), '{"data": ["x"]}'):
+        with pytest.raises((Py4JJavaError, PySparkException), match="request r"):
+            raw_candidates_from(frame(spark, [("r", 200, text, 0)])).count()
+
+
+def test_quarantine_holds_what_is_not_usable(spark, scratch):
+    path = f"{scratch}/quarantine"
+    found = response_outcomes(spark, landing("odd"), path)
+    want = {(r.response_id, r.outcome) for r in found.collect() if r.outcome != "usable"}
+    rows = spark.read.parquet(path).collect()
+    assert {(r.response_id, r.outcome) for r in rows} == want and len(rows) == len(want)
+
+
 def test_latest_usable_response_wins_and_failures_are_skipped(spark):
     df = frame(spark, [
         ("r1", 200, body([row(name="OLD")]), 0),

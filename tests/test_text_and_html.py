@@ -131,3 +131,10 @@ def test_every_path_agrees_with_parser(spark, fragments):
         assert single[f] == html_text_nodes(f)
     for row in split:
         assert row["n"][0] == html_text_nodes(row["v"])
+
+
+def test_a_very_long_rowspan_fills_every_row():
+    from quotaflow.sources.html_tables import first_table
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(65_600))
+    names, found = first_table(f'<table><tr><th>A</th><th>B</th></tr><tr><td rowspan="99999">x</td><td>y</td></tr>{rows}</table>')
+    assert len(found) == 65_601 and all(row[0] == "x" for row in found)
