@@ -102,8 +102,8 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
 
     Only the cells that carry a field are parsed; with ``divert`` rows of
     plain cells skip the Python helper (for rows out of an exchange, see
-    ``with_text_nodes``). The check is a filter, which no use of the result
-    can skip.
+    ``with_text_nodes``). The fields come out of a generator, which runs
+    even where only rows are counted, so no use of the result skips the check.
     Columns: response_id, request_id, fetched_at, row_index, party,
     district, list_position, name, gender.
     """
@@ -123,14 +123,14 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
     message = F.concat(problem, F.lit(" in request "), F.col("request_id"), F.lit(" (response "),
                        F.col("response_id").cast("string"), F.lit(", row "), F.col("row_index").cast("string"),
                        F.lit(")"))
-    checked = parsed.where(F.when(problem.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True))
-    return checked.select(
-        "response_id", "request_id", "fetched_at", "row_index",
+    fields = F.struct(
         strip_whitespace(raw["party"]).alias("party"),
         strip_whitespace(raw["district"]).alias("district"),
         strip_whitespace(raw["list_position"]).cast("bigint").alias("list_position"),
         strip_whitespace(raw["name"]).alias("name"),
         strip_whitespace(raw["gender"]).alias("gender"))
+    checked = F.when(problem.isNotNull(), F.raise_error(message)).otherwise(fields)
+    return parsed.select("response_id", "request_id", "fetched_at", "row_index", F.inline(F.array(checked)))
 
 
 RAW_COLUMNS = ["request_id", "party", "district", "list_position", "name", "gender"]
@@ -187,8 +187,8 @@ def html_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
     cells = rows.select("response_id", F.col("row_index").cast("int").alias("row_index"),
                         F.posexplode("cells").alias("cell_index", "cell"))
-    nodes = cells.select("response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"),
-                         cells_text_nodes([F.col("cell")])[0].alias("nodes"))
+    nodes = with_text_nodes(cells, [F.col("cell")], "nodes").select(
+        "response_id", "row_index", F.col("cell_index").cast("int").alias("cell_index"), F.col("nodes")[0].alias("nodes"))
     return nodes.select("response_id", "row_index", "cell_index",
                         F.posexplode("nodes").alias("node_index", "node")) \
         .select("response_id", "row_index", "cell_index", F.col("node_index").cast("int"), "node")
