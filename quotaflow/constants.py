@@ -87,3 +87,9 @@ FIELD_POSITIONS = {
     "name": (4, 0),
     "gender": (5, 0),
 }
+
+# The same for a candidate's place of residence, which may be missing.
+DOMICILE_POSITION = (6, 1)
+
+# Column of the seat pages that lists a district's areas, between commas.
+PAGE_AREAS_COLUMN = "wilayah"

@@ -36,6 +36,25 @@ def describe(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
                                  "table_name string, position int, column_name string, data_type string")
 
 
+def column_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """``describe`` with each column's rows, nulls and distinct values.
+
+    Values are counted one by one before they are counted per column, so a
+    frequent value doesn't gather its rows in one task.
+    """
+    counts = None
+    for name, df in tables.items():
+        cells = F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("position", "value")
+        values = df.select(cells).groupBy("position", "value").agg(F.count(F.lit(1)).alias("rows"))
+        part = values.groupBy((F.col("position") + 1).alias("position")).agg(
+            F.sum("rows").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values")).withColumn("table_name", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    profile = describe(spark, tables).join(counts, ["table_name", "position"], "left")
+    return profile.select("table_name", "position", "column_name", "data_type", *[
+        F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("rows", "nulls", "distinct_values")])
+
+
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows when sorted by all columns, nulls first, so the
     preview is the same on every run."""

@@ -95,7 +95,7 @@ def _field(nodes: Column, slot: int, node: int) -> Column:
     return F.get(F.get(nodes, slot), node)
 
 
-def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
+def candidate_records(rows: DataFrame, divert: bool = False, domicile: bool = False) -> DataFrame:
     """Candidate fields of payload rows, strictly: a row with fewer than six
     cells, a missing text node or a non-integer list position fails the
     job naming its request.
@@ -105,9 +105,13 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
     ``with_text_nodes``). The fields come out of a generator, which runs
     even where only rows are counted, so no use of the result skips the check.
     Columns: response_id, request_id, fetched_at, row_index, party,
-    district, list_position, name, gender.
+    district, list_position, name, gender; with ``domicile`` also the place of
+    residence, null where it is missing.
     """
     slots = sorted({cell for cell, _ in C.FIELD_POSITIONS.values()})
+    min_width = max(slots) + 1
+    if domicile:
+        slots.append(C.DOMICILE_POSITION[0])
     slot_of = {cell: i for i, cell in enumerate(slots)}
     used = [F.get(F.col("cells"), cell) for cell in slots]
     keep = ["response_id", "request_id", "fetched_at", "row_index", F.size("cells").alias("_width")]
@@ -116,19 +120,20 @@ def candidate_records(rows: DataFrame, divert: bool = False) -> DataFrame:
     else:
         parsed = rows.select(*keep, cells_text_nodes(used).alias("_nodes"))
     raw = {name: _field(F.col("_nodes"), slot_of[cell], node) for name, (cell, node) in C.FIELD_POSITIONS.items()}
-    min_width = max(slots) + 1
     problem = (F.when(F.col("_width") < min_width, F.lit("too few cells"))
                .when(_any_null(raw.values()), F.lit("missing text node"))
                .when(~is_integer_text(raw["list_position"]), F.lit("list position is not an integer")))
     message = F.concat(problem, F.lit(" in request "), F.col("request_id"), F.lit(" (response "),
                        F.col("response_id").cast("string"), F.lit(", row "), F.col("row_index").cast("string"),
                        F.lit(")"))
+    residence = [_field(F.col("_nodes"), slot_of[C.DOMICILE_POSITION[0]], C.DOMICILE_POSITION[1]).alias("domicile")] \
+        if domicile else []
     fields = F.struct(
         strip_whitespace(raw["party"]).alias("party"),
         strip_whitespace(raw["district"]).alias("district"),
         strip_whitespace(raw["list_position"]).cast("bigint").alias("list_position"),
         strip_whitespace(raw["name"]).alias("name"),
-        strip_whitespace(raw["gender"]).alias("gender"))
+        strip_whitespace(raw["gender"]).alias("gender"), *residence)
     checked = F.when(problem.isNotNull(), F.raise_error(message)).otherwise(fields)
     return parsed.select("response_id", "request_id", "fetched_at", "row_index", F.inline(F.array(checked)))
 

@@ -1,7 +1,8 @@
 """The four landing tables of the crawler, read from a folder of Parquet.
 
 A folder holds ``code_workbooks``, ``seat_workbooks``, ``seat_pages`` and
-``responses``, each as ``<name>.parquet``. Reads are lazy, so filters and
+``responses``, each as ``<name>.parquet``; jobs that place local districts
+in their areas also read ``local_districts``. Reads are lazy, so filters and
 column selections of the jobs reach the Parquet scans.
 """
 
@@ -15,6 +16,7 @@ CODE_WORKBOOKS = "code_workbooks"
 SEAT_WORKBOOKS = "seat_workbooks"
 SEAT_PAGES = "seat_pages"
 RESPONSES = "responses"
+LOCAL_DISTRICTS = "local_districts"
 
 RESPONSES_SCHEMA = ("response_id bigint, request_id string, status int, body string, error string, "
                     "fetched_at timestamp, recorded_at timestamp")
@@ -48,3 +50,7 @@ class Landing:
     @property
     def responses(self) -> DataFrame:
         return self.table(RESPONSES)
+
+    @property
+    def local_districts(self) -> DataFrame:
+        return self.table(LOCAL_DISTRICTS)
