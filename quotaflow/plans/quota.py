@@ -226,24 +226,42 @@ def normalized_label(c: F.Column) -> F.Column:
     return collapse_whitespace(F.regexp_replace(F.upper(c), AREA_WORDS, " "))
 
 
-def unmatched_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every quota group without a seat row, the seat label of the same
-    tier that differs from it only in regency or city markers, nearest by
-    edit distance (ties to the smaller label); null when there is none.
+def one_cut_keys(name: F.Column) -> F.Column:
+    """A name and every form of it with one character cut out. Names at most
+    one edit apart share a key."""
+    places = F.sequence(F.lit(0), F.char_length(name))
+    return F.array_distinct(F.transform(places, lambda i: F.concat(
+        name.substr(F.lit(1), i), name.substr(i + 2, F.char_length(name)))))
+
+
+def _label_keys(labels: DataFrame) -> DataFrame:
+    """Labels with their marker-free form, district number and name keys."""
+    plain = labels.withColumn("plain", normalized_label(F.col("label")))
+    return plain.withColumns({"number": F.regexp_extract("plain", r"[0-9]*\z", 0),
+                              "key": F.explode(one_cut_keys(F.regexp_replace("plain", r" ?[0-9]*\z", "")))})
+
+
+def nearest_labels(labels: DataFrame, seat_labels: DataFrame) -> DataFrame:
+    """For each (tier, label) the nearest seat label of its tier: the same
+    district number, and a name at most one edit away once regency and city
+    markers are dropped. Ties go to the smaller label; labels without such a
+    neighbour give no row."""
+    near = _label_keys(labels).join(
+        _label_keys(seat_labels).withColumnsRenamed({"label": "suggestion", "plain": "seat_plain"}),
+        ["tier", "number", "key"])
+    edits, distance = F.levenshtein("plain", "seat_plain"), F.levenshtein("label", "suggestion")
+    best = near.withColumns({"edits": edits, "distance": distance}).where("edits <= 1").groupBy("tier", "label").agg(
+        F.min(F.struct("edits", "distance", "suggestion")).alias("best"))
+    return best.select("tier", "label", "best.suggestion", "best.distance")
+
 
-    Candidates are found by an equi-join on the marker-free label within the
-    tier, so no pairs of unrelated labels are ever formed.
-    """
+def unmatched_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quota group without a seat row, the most similar seat label
+    of the same tier (see ``nearest_labels``); null when none is near."""
     groups = _groups(spark, data_dir).select("party", "tier", "district", "candidates")
     seat_keys = seat_allocations_job(spark, data_dir).select("tier", "district").distinct()
-    unmatched = groups.join(seat_keys, ["tier", "district"], "left_anti") \
-        .withColumn("_norm", normalized_label(F.col("district")))
-    labels = seat_keys.select("tier", F.col("district").alias("suggestion"),
-                              normalized_label(F.col("district")).alias("_norm"))
-    paired = unmatched.join(labels, ["tier", "_norm"], "left") \
-        .withColumn("distance", F.levenshtein("district", "suggestion"))
-    best = Window.partitionBy("party", "tier", "district").orderBy(
-        F.col("distance").asc_nulls_last(), F.col("suggestion").asc_nulls_last())
-    ranked = paired.withColumn("_rank", F.row_number().over(best))
-    return ranked.where(F.col("_rank") == 1).select("party", "tier", "district", "candidates", "suggestion",
-                                                    F.col("distance").cast("int").alias("distance"))
+    unmatched = groups.join(seat_keys, ["tier", "district"], "left_anti")
+    near = nearest_labels(unmatched.select("tier", F.col("district").alias("label")).distinct(),
+                          seat_keys.withColumnRenamed("district", "label")).withColumnRenamed("label", "district")
+    return unmatched.join(near, ["tier", "district"], "left").select(
+        "party", "tier", "district", "candidates", "suggestion", "distance")
