@@ -38,6 +38,10 @@ ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
 
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 4 << 20  # payloads from which a dictionary is trained, at most
+# Bytes of the segments and of the strings that make up a dictionary. Stated,
+# because training would else search for the best ones, in five times the time.
+SEGMENT_BYTES = 1000
+STRING_BYTES = 8
 ARCHIVE_BYTES = 512 << 20
 SMALLEST_REVISIT = 1000
 READ_BYTES = 1 << 20
@@ -56,7 +60,7 @@ def dictionary_of(payloads: list[bytes]) -> zstandard.ZstdCompressionDict | None
             sample.append(payload[:SAMPLE_BYTES])
             total += len(payload)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, sample)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sample, k=SEGMENT_BYTES, d=STRING_BYTES)
     except zstandard.ZstdError:
         return None
 
