@@ -11,6 +11,7 @@ aggregates that Spark runs next to each other.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,14 +90,17 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Build every derived table, write the three outputs under ``out_dir``
     together with the coverage check (distinct district labels received
-    against requests made), and return each derived table's row count."""
+    against requests made), and return each derived table's row count.
+
+    ``out_dir`` is a new folder for each run: tables that it already holds
+    are never replaced, the run fails instead."""
     t = derived_tables(spark, data_dir)
     counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         seen = Observation(name)
         path = os.path.join(out_dir, name)
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         counts[name] = int(seen.get["rows"])
         return spark.read.parquet(path)
 
@@ -111,13 +115,13 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     labels = counts.pop("labels_received")
     coverage = [(labels, counts["district_requests"], labels - counts["district_requests"])]
     spark.createDataFrame(coverage, "labels_received bigint, requests bigint, difference bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "coverage_check"))
+        .coalesce(1).write.parquet(os.path.join(out_dir, "coverage_check"))
     return counts
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run; returns (table_name, rows) of the six derived tables."""
-    target = out_dir or work_dir(spark, "full_refresh")
+    target = out_dir or work_dir(spark, f"full_refresh/{uuid.uuid4().hex}")
     counts = run_pipeline(spark, data_dir, target)
     rows = [(name, counts[name]) for name in DERIVED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")

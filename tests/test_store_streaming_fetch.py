@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from conftest import landing
 from quotaflow.plans.candidate_store import CandidateStore, upsert_in_two_runs
 from quotaflow.plans.quota import quota_report
-from quotaflow.plans.responses import clean_candidates, raw_candidates, raw_candidates_from
+from quotaflow.plans.responses import clean_candidates, raw_candidates, raw_candidates_from, response_outcomes_from
 from quotaflow.plans.seats import seat_allocations
 from quotaflow.sources.landing import Landing
 from quotaflow.sources.fetch import fetch_requests, fetch_to_table
@@ -101,6 +101,33 @@ def test_streams_over_many_files_equal_the_batch_jobs(spark, scratch):
     assert total == distinct
 
 
+def test_streams_go_on_from_their_checkpoints(spark, scratch):
+    d = landing("sf0.001")
+    later, source = os.path.join(scratch, "later"), os.path.join(scratch, "landing")
+    os.makedirs(later)
+    os.makedirs(source)
+    split_by_landing_day(d, later)
+    files = sorted(os.listdir(later))
+    seats, counts = seat_allocations(spark, d), os.path.join(scratch, "counts")
+    for landed in (files[:len(files) // 2], files[len(files) // 2:], []):
+        for name in landed:
+            os.rename(os.path.join(later, name), os.path.join(source, name))
+        # New objects, as after a restart; only what is stored goes on.
+        store = CandidateStore(spark, os.path.join(scratch, "store"), buckets=3)
+        start_candidate_ingest(response_stream(spark, source), store, os.path.join(scratch, "ck1")).awaitTermination()
+        state = QuotaReportState(spark, os.path.join(scratch, "report"), seats, buckets=3)
+        start_quota_report_stream(response_stream(spark, source),
+                                  CandidateStore(spark, os.path.join(scratch, "store2"), buckets=3, keep_changes=True),
+                                  state, os.path.join(scratch, "ck2")).awaitTermination()
+        start_outcome_counts(response_stream(spark, source), counts, os.path.join(scratch, "ck3")).awaitTermination()
+    want = clean_candidates(raw_candidates(spark, d), keep_request=True)
+    assert sorted(tuple(r) for r in store.current().collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(map(str, state.current().collect())) == sorted(map(str, quota_report(spark, d).collect()))
+    hours = response_outcomes_from(Landing(spark, d).responses).groupBy(
+        F.date_trunc("hour", "fetched_at").alias("window_start"), "outcome").count()
+    assert sorted(map(tuple, outcome_totals(spark, counts).collect())) == sorted(map(tuple, hours.collect()))
+
+
 def test_fetcher_records_every_outcome(spark, scratch):
     def transport(url, row):
         if url.endswith("=1"):
