@@ -5,7 +5,8 @@ negative; one linear scan finds the contiguous region with the largest sum,
 which is dense in words and poor in tags. The tags' weights are learned from
 labelled pages: those that mark their article themselves. Parts that name
 themselves as menus, adverts, forms, comments and the like score nothing and
-are left out, inside the region too.
+are left out, inside the region too. A name counts for nothing on a part that
+holds the page's own article, such as a wrapper called after the page's layout.
 
 Defined results: a missing or empty page, and one without words, has an empty
 text; every row gives one row, repeated ones too; extra columns are ignored.
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,44 +45,85 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are no main text by their nature, and by their names.
-ASIDE = frozenset("nav aside footer form dialog menu head figcaption".split())
+ASIDE = frozenset("nav aside footer dialog menu head figcaption".split())
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert"
+    r"(?:^|[\s_-])(ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert"
     r"|popup|modal|overlay|comments?|replies|disqus|respond|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|footer"
     r"|header|masthead|topbar|share|sharing|social|related|recommended|newsletter|subscribe|subscription|signup|login"
     r"|search|widget|pager|pagination|toolbar|copyright|legal|skip)(?=$|[\s_-])", re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Names of a page's layout, and of the part that holds an entry's headline.
+NO_ASIDE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|(?:entry|post|article|story)[_-]+header(?!\S))", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ARTICLE = frozenset(("article", "main"))
-
-
-def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def named_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's names say that it is no main text."""
+    # A heading's id is often made of its own words.
+    names = " ".join(a or b or c for name, a, b, c in NAMES.findall(attributes)
+                     if tag not in HEADINGS or name.lower() != "id")
+    found = {name.lower() for name in ASIDE_NAMES.findall(NO_ASIDE_NAMES.sub("", names))}
+    return bool(found - {"header"} if in_article else found)
+
+
+def article_holders(page: list[tuple[str, str, bool, tuple, tuple | None]]) -> set[int]:
+    """The parts named as asides that hold the page's own article: its
+    ``main`` element, or else the articles with the fewest such parts around
+    them, if they have more words than all that stands outside."""
+    holders = {part for tag, _, aside, named, _ in page if tag == "main" and not aside for part in named}
+    outside, inside = 0, defaultdict(int)
+    for _, text, aside, named, article in page:
+        if text and not aside and (count := len(text.split())):
+            around = tuple(part for part in named if part not in holders)
+            if not around:
+                if article is not None:
+                    return holders
+                outside += count
+            elif named == article:
+                inside[around] += count
+    own = min(inside, key=lambda around: (len(around), -inside[around]), default=())
+    return holders.union(own) if own and inside[own] > outside else holders
+
+
+def tokens(html: str) -> list[tuple[str, str, bool, bool]]:
     """(tag, text, aside, in an article) for each tag and each stretch of text."""
-    open_tags: list[tuple[str, bool]] = []  # with whether an aside begins there
-    asides = articles = 0
+    page: list[tuple[str, str, bool, tuple, tuple | None]] = []
+    open_tags: list[str] = []
+    around: list[tuple[bool, tuple, tuple | None]] = []  # what held before each of them
+    # In an aside by nature; the asides by name around; those around the article.
+    aside, named, article = False, (), None
+    held = False
     for match in TOKEN.finditer(html):
         text, tag = match["text"], match["tag"]
         if text is not None:
-            yield "", text, asides > 0, articles > 0
+            page.append(("", text, aside, named, article))
         elif match["raw"]:
-            yield "br", "", True, articles > 0
+            page.append(("br", "", True, named, article))
         elif tag:
-            tag, closes = tag.lower(), bool(match["end"])
-            inside = asides > 0
-            if closes and (tag, False) in open_tags or (tag, True) in open_tags and closes:
-                while True:  # what was left open ends with its parent
-                    last, aside = open_tags.pop()
-                    asides -= aside
-                    articles -= last in ARTICLE
-                    if last == tag:
+            tag = tag.lower()
+            if match["end"]:
+                page.append(("/" + tag, "", aside, named, article))
+                while tag in open_tags:  # what was left open ends with its parent
+                    aside, named, article = around.pop()
+                    if open_tags.pop() == tag:
                         break
-            elif not closes and tag not in EMPTY and tag not in INLINE and tag != "p":
-                names = " ".join(a or b or c for a, b, c in NAMES.findall(match["attributes"]))
-                aside = (tag in ASIDE or tag == "header" and not articles
-                         or tag not in ARTICLE and tag not in ("html", "body") and bool(ASIDE_NAMES.search(names)))
-                open_tags.append((tag, aside))
-                asides += aside
-                articles += tag in ARTICLE
-            yield ("/" if closes else "") + tag, "", inside or asides > 0, articles > 0
+                continue
+            if tag not in EMPTY and tag not in INLINE and tag != "p":
+                open_tags.append(tag)
+                around.append((aside, named, article))
+                if tag in ARTICLE:
+                    article = named
+                    held = held or bool(named)
+                elif tag in ASIDE or tag == "header" and article is None:
+                    aside = True
+                elif tag == "form" or tag not in ("html", "body") and named_aside(
+                        tag, match["attributes"], article is not None):  # some forms hold a whole page
+                    named = (*named, len(page))
+            page.append((tag, "", aside, named, article))
+    holders = article_holders(page) if held else set()
+    return [(tag, text, aside or not holders.issuperset(named), article is not None)
+            for tag, text, aside, named, article in page]
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -110,7 +151,7 @@ def learned_weights(pages: list[str], rounds: int = ROUNDS) -> dict[str, float]:
     weights: dict[str, float] = {}
     labelled = []
     for html in pages:
-        page = list(tokens(html))
+        page = tokens(html)
         words = [i for i, (tag, text, aside, article) in enumerate(page) if article and not aside and text.strip()]
         if words:
             labelled.append((page, words[0], words[-1] + 1))
@@ -129,7 +170,7 @@ def learned_weights(pages: list[str], rounds: int = ROUNDS) -> dict[str, float]:
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The text of the best region: blocks in page order, joined by a space."""
-    page = list(tokens(html))
+    page = tokens(html)
     start, end = best_region(scored(page, weights))
     parts = []
     for tag, text, aside, _ in page[start:end]:
