@@ -34,18 +34,23 @@ SMALLEST_PENALTY = -0.001
 # holds where the page has fewer of them.
 WORD_IN_TRAINING = 0.1
 
-# Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|title|textarea|select|iframe|object|svg|math|canvas|audio|video|button"
+# Elements whose content is never text of the page. An annotation repeats a formula in another notation.
+RAW = ("script|style|noscript|template|title|textarea|select|iframe|object|svg|canvas|audio|video|button"
+       "|annotation-xml|annotation")
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^>"']+|"[^"]*"|'[^']*')*)>"""
     r"""|</?[a-z][^>]*>|<[!?][^>]*>|(?P<text>[^<]+|<)""", re.S | re.I)
 
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+FORMULA = frozenset("math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover none".split())
+# Tags that say nothing about where the main text is.
+NEUTRAL = FORMULA | frozenset("mtable mtr mtd figure figcaption".split())
+INLINE = FORMULA | frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s "
+                             "samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are no main text by their nature, and by their names.
-ASIDE = frozenset("nav aside footer dialog menu head figcaption".split())
+ASIDE = frozenset("nav aside footer dialog menu head".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(ads?|adverts?|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert"
     r"|popup|modal|overlay|comments?|replies|disqus|respond|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|footer"
@@ -140,7 +145,7 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 
 def scored(page: list[tuple[str, str, bool, bool]], weights: dict[str, float], word: float = 1.0) -> list[float]:
-    return [0.0 if aside else weights.get(tag, FIRST_WEIGHT) if tag else word * len(text.split())
+    return [0.0 if aside or tag.lstrip("/") in NEUTRAL else weights.get(tag, FIRST_WEIGHT) if tag else word * len(text.split())
             for tag, text, aside, _ in page]
 
 
