@@ -32,13 +32,17 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_VALUE = 12
 
-# A string to test: long enough, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+# A string to test: long enough, with a letter.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal, and UUIDs.
 KNOWN_DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                           r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 # Names made of words, each with a short number at most: snake_case-v2, a/path/to10.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)?[0-9]{0,4}(?:[+/_=-]+|$))+")
+# A longer word is tested, as it may be a random string of letters.
+IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})?[0-9]{0,4}(?:[+/_=-]+|$))+")
+ALPHABET = 2 * "abcdefghijklmnopqrstuvwxyz"
+# Random strings have about 1.4 characters a token, or 1.7 in letters of one
+# case; long words of English, German, French and Spanish have more than 2.
 CHARS_PER_TOKEN = 2.0
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -52,7 +56,7 @@ def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN)
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     formed = list(found)
     for m in CANDIDATE.finditer(text):
-        if (not KNOWN_DIGEST.fullmatch(m[0]) and not IDENTIFIER.fullmatch(m[0])
+        if (not KNOWN_DIGEST.fullmatch(m[0]) and not IDENTIFIER.fullmatch(m[0]) and m[0].lower() not in ALPHABET
                 and not any(start < m.end() and m.start() < end for _, start, end in formed)
                 and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))):
             found.append(("random", *m.span()))
