@@ -11,9 +11,10 @@ groups that hold about the same number of tokens each.
 A task packs the documents of its own partition, a bounded pool at a time;
 nothing is shuffled, and a repeated task gives the same sequences.
 
-Defined results: a missing or empty text has the end id alone; an empty table
-gives no pieces; extra columns are ignored; repeated rows are packed like any
-others.
+Defined results: a missing or empty text has the end id alone; an added token
+of the vocabulary that stands in a text, such as ``<|endoftext|>``, has its
+own id; an empty table gives no pieces; extra columns are ignored; repeated
+rows are packed like any others.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotaflow.functions._workers import ship_by_value
-from quotaflow.llm.vocabulary import byte_encoding
+from quotaflow.llm.vocabulary import added_tokens, byte_encoding
 from quotaflow.llm.frames import schema_of, table, tokenizer_file, whole_text
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -101,9 +102,10 @@ def pack_documents(texts: DataFrame, vocabulary_path: str, id_col: str = "doc_id
     """
     schema = schema_of(texts, id_col, PIECE)
     target = to_arrow_schema(schema)
+    added = added_tokens(vocabulary_path)
 
     def run(batches):
-        encoding = byte_encoding(vocabulary_path)
+        encoding = byte_encoding(vocabulary_path, added)
         end = end_id.to_bytes(4, "little")
         docs, parts, waiting = {}, [], 0
         sequences = groups = TaskContext.get().partitionId() << 32
@@ -129,7 +131,7 @@ def pack_documents(texts: DataFrame, vocabulary_path: str, id_col: str = "doc_id
         n = 0
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encoding.encode_to_numpy(text, disallowed_special=()).tobytes() + end
+                ids = encoding.encode_to_numpy(text, allowed_special="all").tobytes() + end
                 docs[n] = name, ids
                 parts.append((len(ids) // 4, n, 0))
                 waiting += len(ids) // 4

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 
 import tiktoken
 
@@ -12,11 +14,22 @@ from quotaflow.functions._workers import ship_by_value
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a rank file; special tokens are ordinary text to it."""
+def added_tokens(path: str) -> dict[str, int]:
+    """Tokens that the vocabulary has besides its ranks, with their ids. They
+    stand in the JSON file of the same name; without that file there are none."""
+    described = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(described):
+        return {}
+    with open(described, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file).get("added_tokens") or []}
+
+
+def byte_encoding(path: str, added: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """The encoding of a rank file, with ``added`` tokens as special ones;
+    others are ordinary text to it."""
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
 
 
 ship_by_value(__name__)
