@@ -166,17 +166,17 @@ def train(texts: list[bytes], languages: list[str], steps: int = TRAIN_STEPS, se
 
 def labelled_sample(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = SAMPLE_TEXTS,
                     chars: int = SAMPLE_CHARS) -> tuple[list[bytes], list[str]]:
-    """About ``limit`` texts of each language, chosen by a hash of the text,
-    and of each one a passage of ``chars`` characters at a hashed place."""
+    """About ``limit`` different texts of each language, chosen by a hash of the
+    text, and of each one a passage of ``chars`` characters at a hashed place."""
     known = texts.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    counts = {row[0]: row[1] for row in known.groupBy(lang_col).count().collect()}
+    # A text that many rows repeat counts once, here and in the sample.
+    counts = dict(map(tuple, known.groupBy(lang_col).agg(F.countDistinct(F.xxhash64(text_col))).collect()))
     if not counts:
         return [], []
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, limit / n))])[F.col(lang_col)]
     chosen = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000
     room = F.greatest(F.char_length(text_col) - chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64(F.lit(1), F.col(text_col)), room) + 1).cast("int")
-    # A text that many rows repeat counts once.
     rows = known.where(chosen).select(F.substring(text_col, start, F.lit(chars)).alias("text"), lang_col).distinct()
     rows = rows.orderBy(F.xxhash64("text"), lang_col).limit(2 * limit * len(counts)).collect()
     return [row[0].encode() for row in rows], [row[1] for row in rows]
