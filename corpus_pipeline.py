@@ -25,8 +25,12 @@ def without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts without letters go."""
-    found = language.language_of(language.fit(docs))
+    """Documents in one of the labelled languages; texts without letters go.
+    Where no document has a label, every text with letters stays."""
+    network = language.fit(docs)
+    if network is None:
+        return docs.where(language.has_letters())
+    found = language.language_of(network)
     return docs.where((found["lang"] != language.UNDETERMINED) & (found["score"] >= LOWEST_SCORE))
 
 

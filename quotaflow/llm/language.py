@@ -164,11 +164,15 @@ def train(texts: list[bytes], languages: list[str], steps: int = TRAIN_STEPS, se
     return network
 
 
+def has_letters(text_col: str = "text") -> Column:
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def labelled_sample(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", limit: int = SAMPLE_TEXTS,
                     chars: int = SAMPLE_CHARS) -> tuple[list[bytes], list[str]]:
     """About ``limit`` different texts of each language, chosen by a hash of the
     text, and of each one a passage of ``chars`` characters at a hashed place."""
-    known = texts.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    known = texts.where(F.col(lang_col).isNotNull() & has_letters(text_col))
     # A text that many rows repeat counts once, here and in the sample.
     counts = dict(map(tuple, known.groupBy(lang_col).agg(F.countDistinct(F.xxhash64(text_col))).collect()))
     if not counts:
