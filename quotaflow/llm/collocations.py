@@ -10,8 +10,8 @@ the intervals of both shorter phrases.
 
 Phrases grow by one word at a time. Their counts are summed over all shards,
 and only phrases that are frequent there go back to the shards that hold them;
-nothing longer can be frequent elsewhere. Counts of a phrase's beginnings and
-ends travel with it, so its cuts need no lookup.
+nothing longer can be frequent elsewhere. A longer phrase is known by the two
+shorter ones it consists of, so words are sent as text only once.
 
 Defined results: a missing text has no words; a missing language is ``und``;
 repeated rows count again; extra columns are ignored; without frequent phrases
@@ -22,10 +22,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -68,22 +68,28 @@ def word_ids(text: str, vocabulary: Vocabulary) -> np.ndarray:
 def transform(ids: np.ndarray) -> np.ndarray:
     """The word before each suffix, with the suffixes in order. Ends of pieces
     differ from each other, so equal phrases are compared no further."""
-    n = len(ids)
+    counts = np.bincount(ids)
+    # A suffix's rank is the first place of those it can't be told from yet.
+    ranks = (np.cumsum(counts) - counts)[ids]
     ends = np.flatnonzero(ids == END)
-    order = np.empty(n, dtype=np.int64)
-    ranks = ids.astype(np.int64) + len(ends)
     ranks[ends] = np.arange(len(ends))
+    equal = np.flatnonzero((counts[ids] > 1) & (ids != END))
     length = 1
-    while True:
-        # Ranks by twice the length follow from those of two neighbours.
-        keys = ranks * (n + int(ids.max(initial=0)) + 1) + np.append(ranks[length:], np.zeros(min(length, n), np.int64))
+    while len(equal):
+        # Suffixes are told apart by twice the length with the rank of a later one.
+        keys = ranks[equal] * len(ids) + ranks[(equal + length) % len(ids)]
         order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        new = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
-        ranks[order] = new
+        equal, keys = equal[order], keys[order]
+        old, places = keys // len(ids), np.arange(len(keys))
+        group = np.concatenate([[True], old[1:] != old[:-1]])
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        within = np.maximum.accumulate(np.where(new, places, 0)) - np.maximum.accumulate(np.where(group, places, 0))
+        ranks[equal] = old + within
+        equal = equal[~(new & np.append(new[1:], True))]
         length *= 2
-        if new[-1] == n - 1:
-            return ids[order - 1]
+    before = np.empty_like(ids)
+    before[ranks] = np.roll(ids, 1)
+    return before
 
 
 def packed(data: bytes) -> bytes:
@@ -133,70 +139,134 @@ def shards(documents: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
         run, schema)
 
 
-def cut_counts(size: int) -> list[str]:
-    """Columns with the counts of a phrase's first and last 1, 2, ... words."""
-    return [f"{side}{i}" for side in ("first", "last") for i in range(1, size)]
+def block(start: np.ndarray, n: np.ndarray, **more: np.ndarray) -> dict[str, bytes]:
+    """Intervals in ascending order as packed columns. Of their starts the
+    steps are kept, which are small."""
+    columns = {"start": np.diff(start, prepend=0), "n": n, **more}
+    return {name: packed(values.astype(np.int64).tobytes()) for name, values in columns.items()}
+
 
+def numbers(rows: pa.Table, column: str) -> np.ndarray:
+    """The numbers of a packed column, of all blocks one after another."""
+    found = [np.frombuffer(unpacked(data), dtype=np.int64) for data in rows[column].to_pylist()]
+    return np.concatenate([np.cumsum(values) for values in found] if column == "start" else found)
 
-def phrase_schema(size: int) -> T.StructType:
-    counts = "".join(f", {c} long" for c in cut_counts(size))
-    return T.StructType.fromDDL(f"shard long, lang string, phrase string, start int, n int{counts}")
 
+def dealt(part: np.ndarray) -> list[np.ndarray]:
+    """The places of the intervals of each part, without empty parts."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(part) else []
 
-def single_words(indexes: DataFrame) -> DataFrame:
-    """The interval of every word in every shard."""
-    target = to_arrow_schema(phrase_schema(1))
+
+def single_words(indexes: DataFrame, parts: int) -> DataFrame:
+    """The interval of every word in every shard, as a block for each part."""
+    schema = T.StructType.fromDDL("lang string, part int, shard long, word binary, start binary, n binary")
+    target = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            for shard, lang, words, ids in zip(*batch.columns, strict=True):
-                words = unpacked(words.as_py()).split(b"\n")
-                counts = np.bincount(np.frombuffer(unpacked(ids.as_py()), dtype=np.int32), minlength=len(words) + 2)
-                starts = np.cumsum(counts) - counts
-                held = np.flatnonzero(counts[BLANK + 1:])
-                yield pa.RecordBatch.from_arrays([
-                    pa.repeat(shard, len(held)), pa.repeat(lang, len(held)),
-                    pa.array(words, pa.binary()).take(pa.array(held)).cast(pa.string()),
-                    pa.array(starts[held + 2].astype(np.int32)), pa.array(counts[held + 2].astype(np.int32))], schema=target)
-
-    return indexes.select("shard", "lang", "vocabulary", "transform").mapInArrow(run, phrase_schema(1))
-
-
-def extended(indexes: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """The intervals of all phrases of ``size`` words whose first and last
-    ``size - 1`` words are ``frequent`` phrases."""
-    schema = phrase_schema(size)
+            for row in batch.to_pylist():
+                words = unpacked(row["vocabulary"]).split(b"\n")
+                counts = np.bincount(np.frombuffer(unpacked(row["transform"]), dtype=np.int32), minlength=len(words) + 2)
+                starts, counts = (np.cumsum(counts) - counts)[BLANK + 1:], counts[BLANK + 1:]
+                part = np.fromiter(map(crc32, words), dtype=np.int64, count=len(words)) % parts
+                yield pa.RecordBatch.from_pylist([
+                    {"lang": row["lang"], "part": part[at[0]], "shard": row["shard"],
+                     "word": packed(b"\n".join([words[i] for i in at])), **block(starts[at], counts[at])}
+                    for at in dealt(part)], schema=target)
+
+    return indexes.select("shard", "lang", "vocabulary", "transform").mapInArrow(run, schema)
+
+
+def extended(indexes: DataFrame, frequent: DataFrame, parts: int) -> DataFrame:
+    """The intervals of all phrases whose ``first`` and ``last`` words, all but
+    one of them, are ``frequent`` phrases; a block for each part."""
+    schema = T.StructType.fromDDL("lang string, part int, shard long, first binary, last binary, start binary, n binary")
     target = to_arrow_schema(schema)
 
     def longer(index: pa.Table, phrases: pa.Table) -> pa.Table:
         if not index.num_rows or not phrases.num_rows:
             return target.empty_table()
         ids = np.frombuffer(unpacked(index["transform"][0].as_py()), dtype=np.int32)
-        phrases = phrases.combine_chunks()
-        starts, counts = phrases["start"].to_numpy(), phrases["n"].to_numpy()
+        starts, counts, names = (numbers(phrases, c) for c in ("start", "n", "id"))
         # The phrase at each suffix, and at the one that starts a word later.
         at = np.full(len(ids), -1, dtype=np.int32)
         places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         at[places] = np.repeat(np.arange(len(starts), dtype=np.int32), counts)
         after = at[np.argsort(ids, kind="stable")]
         found = np.flatnonzero((at >= 0) & (after >= 0))
-        if not len(found):
-            return target.empty_table()
         first, last = at[found], after[found]
-        edges = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (last[1:] != last[:-1])]))
-        first, last = phrases.take(pa.array(first[edges])), phrases.take(pa.array(last[edges]))
-        word = pc.list_element(pc.split_pattern(first["phrase"], " ", max_splits=1), 0)
-        columns = {"shard": first["shard"], "lang": first["lang"],
-                   "phrase": pc.binary_join_element_wise(word, last["phrase"], " "),
-                   "start": pa.array(found[edges].astype(np.int32)),
-                   "n": pa.array(np.diff(np.append(edges, len(found))).astype(np.int32))}
-        for side, rows in (("first", first), ("last", last)):
-            columns |= {f"{side}{i}": rows[f"{side}{i}"] for i in range(1, size - 1)}
-            columns[f"{side}{size - 1}"] = rows["a"]
-        return pa.table([columns[f.name].cast(f.type) for f in target], schema=target)
-
-    return (indexes.select("shard", "transform").groupBy("shard")
-            .cogroup(frequent.groupBy("shard")).applyInArrow(longer, schema))
+        edges = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (last[1:] != last[:-1])])[:len(found)])
+        first, last = names[first[edges]], names[last[edges]]
+        starts, counts = found[edges], np.diff(np.append(edges, len(found)))
+        mixed = first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + last.astype(np.uint64)
+        part = ((mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+        shard, lang = index["shard"][0].as_py(), index["lang"][0].as_py()
+        return pa.Table.from_pylist([
+            {"lang": lang, "part": part[own[0]], "shard": shard,
+             **block(starts[own], counts[own], first=first[own], last=last[own])} for own in dealt(part)], schema=target)
+
+    return (indexes.select("shard", "lang", "transform").groupBy("shard")
+            .cogroup(frequent.select("shard", "start", "n", "id").groupBy("shard")).applyInArrow(longer, schema))
+
+
+def frequent_intervals(intervals: DataFrame, least: int) -> DataFrame:
+    """The intervals of the phrases with ``least`` occurrences in all shards,
+    in blocks again, with the phrases' ids. Each phrase is listed once, in
+    ``phrases``, with its count ``a``. A part holds a phrase once for each
+    shard at most, so no part gets crowded."""
+    keys = [c for c in ("word", "first", "last") if c in intervals.columns]
+    named = "".join(f", {key}: {'string' if key == 'word' else 'bigint'}" for key in keys)
+    schema = T.StructType.fromDDL("lang string, shard long, start binary, n binary, id binary, "
+                                  f"phrases array<struct<id: bigint, a: bigint{named}>>")
+    target = to_arrow_schema(schema)
+
+    def total(blocks: pa.Table) -> pa.Table:
+        starts, counts = numbers(blocks, "start"), numbers(blocks, "n")
+        if keys == ["word"]:
+            words = [word for data in blocks["word"].to_pylist() for word in unpacked(data).split(b"\n")]
+            names = {"word": pa.array(words, pa.binary()).cast(pa.string())}
+            codes = [names["word"].dictionary_encode().indices.to_numpy()]
+        else:
+            codes = [numbers(blocks, key) for key in keys]
+            names = dict(zip(keys, map(pa.array, codes), strict=True))
+        order = np.lexsort(codes)
+        new = np.concatenate([[True], np.any([code[order[1:]] != code[order[:-1]] for code in codes], axis=0)])
+        phrase, listed = np.empty_like(order), np.empty_like(new)
+        phrase[order], listed[order] = np.cumsum(new) - 1, new
+        sums = np.bincount(phrase, weights=counts).astype(np.int64)[phrase]
+        ids = phrase + (blocks["part"][0].as_py() << 32)
+        rows, at = [], 0
+        for data, shard in zip(blocks["n"].to_pylist(), blocks["shard"].to_pylist(), strict=True):
+            size = int.from_bytes(data[:8], "little") // 8
+            own = at + np.flatnonzero(sums[at:at + size] >= least)
+            at += size
+            if len(own):
+                once = own[listed[own]]
+                columns = {"id": ids[once].tolist(), "a": sums[once].tolist(),
+                           **{key: values.take(pa.array(once)).to_pylist() for key, values in names.items()}}
+                rows.append({"lang": blocks["lang"][0].as_py(), "shard": shard,
+                             **block(starts[own], counts[own], id=ids[own]),
+                             "phrases": [dict(zip(columns, row, strict=True)) for row in zip(*columns.values(), strict=True)]})
+        return pa.Table.from_pylist(rows, schema=target)
+
+    return intervals.groupBy("lang", "part").applyInArrow(total, schema)
+
+
+def cut_counts(size: int) -> list[str]:
+    """Columns with the counts of a phrase's first and last 1, 2, ... words."""
+    return [f"{side}{i}" for side in ("first", "last") for i in range(1, size)]
+
+
+def named(found: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """Phrases of ``size`` words with their text and the counts of their cuts,
+    both put together from the phrases one word shorter."""
+    sides = [shorter.select("lang", F.col("id").alias(side), F.col("phrase").alias(f"{side}_phrase"),
+                            *[F.col(f"{side}{i}") for i in range(1, size - 1)], F.col("a").alias(f"{side}{size - 1}"))
+             for side in ("first", "last")]
+    joined = found.join(sides[0], ["lang", "first"]).join(sides[1], ["lang", "last"])
+    text = F.concat_ws(" ", "first_phrase", F.substring_index("last_phrase", " ", -1))
+    return joined.select("lang", "id", text.alias("phrase"), "a", *cut_counts(size))
 
 
 def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT,
@@ -205,15 +275,16 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     with ``least`` occurrences: lang, phrase, ``a`` and the counts of cuts."""
     indexes = written(shards(documents, shard_words), "word-indexes")
     totals = indexes.groupBy("lang").agg(F.sum("words").alias("total"))
-    intervals, found = single_words(indexes), []
+    # Parts are as large as shards: an interval stands for one word at least.
+    parts = 1 + (totals.agg(F.max("total")).first()[0] or 0) // shard_words
+    intervals, found = single_words(indexes, parts), []
     for size in range(1, longest + 1):
-        intervals = written(intervals, f"phrases-{size}")
-        cuts = [F.first(c).alias(c) for c in cut_counts(size)]
-        sums = intervals.groupBy("lang", "phrase").agg(F.sum("n").alias("a"), *cuts).where(F.col("a") >= least)
-        found.append(written(sums, f"frequent-{size}"))
+        frequent = written(frequent_intervals(intervals, least), f"phrases-{size}")
+        once = frequent.select("lang", F.inline("phrases"))
+        found.append(written(named(once, found[-1], size), f"frequent-{size}") if found else
+                     once.select("lang", "id", F.col("word").alias("phrase"), "a"))
         if size < longest:
-            back = intervals.join(found[-1].select("lang", "phrase", "a"), ["lang", "phrase"])
-            intervals = extended(indexes, back, size + 1)
+            intervals = extended(indexes, frequent, parts)
     return totals, found
 
 
