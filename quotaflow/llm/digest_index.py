@@ -16,8 +16,9 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from quotaflow.llm.frames import new_folder, stored, table, whole_text
+from quotaflow.llm.frames import join_groups, new_folder, stored, table, whole_text
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -32,12 +33,24 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """``buckets`` is fixed when the index is made and defaults to the
-        session's shuffle partitions, so that joins need no other layout."""
+        session's shuffle partitions, so that joins need no other layout. The
+        number is kept in the index's folder; opening the index again with
+        another one changes nothing."""
         self.spark = spark
-        self.buckets = buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._kept_buckets(f"{path}/layout", buckets)
         self.name = "digest_index_" + hashlib.sha1(path.encode()).hexdigest()[:16]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}/digests'")
+
+    def _kept_buckets(self, path: str, buckets: int | None) -> int:
+        try:
+            return self.spark.read.schema("buckets int").parquet(path).first().buckets
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(path)
+        return buckets
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -61,7 +74,7 @@ def deduplicate(documents: DataFrame, index: DigestIndex, id_col: str = "doc_id"
     holds, else the one with the smallest id of this batch."""
     digests = stored(documents.select(F.col(id_col).alias("doc_id"), text_digest(text_col).alias("digest")))
     groups = stored(index.add(digests, "doc_id"))
-    return digests.join(groups, "digest").select(
+    return join_groups(digests, groups, "digest", "group_size").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -44,6 +44,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# A group with more than this part of all rows is joined where its rows lie.
+LARGE_GROUPS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns that ``groups``, which is stored, has for their
+    ``key``; other rows are left out. ``size`` names the number of a group's rows.
+
+    The largest groups are sent to every task instead of gathering their rows
+    in one. There are fewer than ``LARGE_GROUPS`` of them, however many rows.
+    """
+    limit = (groups.agg(F.sum(size)).first()[0] or 0) // LARGE_GROUPS
+    large = F.broadcast(groups.where(F.col(size) > limit))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col(size) <= limit), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a folder of its own for this run, on shared storage."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

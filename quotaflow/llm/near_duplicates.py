@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions._workers import ship_by_value
 from quotaflow.llm.components import components
-from quotaflow.llm.frames import map_batches, stored, table, whole_text
+from quotaflow.llm.frames import join_groups, map_batches, stored, table, whole_text, written
 from quotaflow.llm.shingles import Shingler, mixed
 
 WORDS = 5
@@ -47,6 +47,7 @@ RATE = 20.0
 LARGEST_REGISTER = (1 << 16) - 1
 
 LEADERS = 4
+ID_SLOTS = 1 << 21  # that are sent to every task at most
 BLOCK_SHINGLES = 2_000_000  # of a group's documents that one task compares with as many
 # How much less likely than at its best a pair may be at the wanted
 # similarity; 12.5 is five standard deviations.
@@ -96,19 +97,15 @@ def ddl(fields: str):
 
 
 def grouped(sets: DataFrame) -> DataFrame:
-    """``band``, its ``number`` and ``node`` for every group of candidates with two or more."""
+    """Groups of two or more candidates: ``band``, its ``number``, each
+    ``node``, the group's ``size`` and its ``leaders``, which are the first
+    nodes in several orders by hash."""
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i * ROWS * 2 + 1, ROWS * 2)) for i in range(BANDS)])
     rows = sets.select("node", "n_shingles", F.posexplode(bands).alias("number", "band"))
-    several = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return rows.join(several, "band")
-
-
-def with_leaders(groups: DataFrame) -> DataFrame:
-    """Groups with ``leaders``: of several orders by hash, the first node."""
-    first = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("h"), "node")).alias(f"l{i}") for i in range(LEADERS)]
-    leaders = groups.groupBy("band").agg(*first)
-    return groups.join(leaders.select("band", F.array_distinct(F.array(*[F.col(f"l{i}.node") for i in range(LEADERS)]))
-                                      .alias("leaders")), "band")
+    first = [F.min_by("node", F.xxhash64(F.lit(i), "node")).alias(f"l{i}") for i in range(LEADERS)]
+    several = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size"), *first).where("size > 1")
+    leaders = F.array_distinct(F.array(*[f"l{i}" for i in range(LEADERS)])).alias("leaders")
+    return join_groups(rows, written(several.select("band", "size", leaders), "bands"), "band", "size")
 
 
 def likely(equal: np.ndarray, above: np.ndarray, below: np.ndarray, size: np.ndarray, other: np.ndarray,
@@ -182,13 +179,16 @@ def confirmed(pairs: DataFrame, full_sets: DataFrame, similarity: float) -> Data
 
 
 def in_blocks(rows: DataFrame) -> DataFrame:
-    """Rows of groups dealt to blocks (i, j), so that each node outside the
-    group's main component asks every node of the group in one block."""
+    """Rows of groups with several components dealt to blocks (i, j), so that
+    each node outside the group's main component asks every node of the group
+    in one block."""
     weight = F.col("n_shingles")
-    sizes = rows.groupBy("band").agg(
+    several = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.ceil(F.sum(weight) / BLOCK_SHINGLES).cast("int").alias("columns"),
         F.ceil(F.sum(F.when(F.col("outside"), weight)) / BLOCK_SHINGLES).cast("int").alias("lines"))
-    rows = rows.join(sizes, "band")
+    several = written(several.where("low < high").drop("low", "high"), "open-groups")
+    rows = join_groups(rows, several, "band", "rows").drop("rows")
     line, column = F.pmod(F.xxhash64("node"), "lines").cast("int"), F.pmod(F.xxhash64("node"), "columns").cast("int")
     asked = rows.select("*", F.lit(False).alias("asks"), column.alias("j"),
                         F.explode(F.sequence(F.lit(0), F.col("lines") - 1)).alias("i"))
@@ -230,12 +230,13 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that can
     be reached over links) and ``kept`` (whether that is the document)."""
     documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(sketches(documents, words, "doc_id", "text"))
+    found = written(sketches(documents, words, "doc_id", "text"), "sketches")
     # Documents with equal sets are one node, named after the smallest id.
-    nodes = stored(found.where("n_shingles > 0").groupBy("set_digest").agg(F.min("doc_id").alias("node")))
-    sets = stored(found.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-                  .where("n_shingles > 0").select(F.col("doc_id").alias("node"), "n_shingles", "registers"))
-    groups = stored(with_leaders(grouped(sets)))
+    nodes = written(found.where("n_shingles > 0").groupBy("set_digest").agg(
+        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
+    sets = written(found.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                   .where("n_shingles > 0").select(F.col("doc_id").alias("node"), "n_shingles", "registers"), "sets")
+    groups = written(grouped(sets), "groups")
 
     stars = groups.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a != b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -244,7 +245,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float
     # Full sets of the nodes that can have links at all.
     open_groups = groups.where("size > 2 and not array_contains(leaders, node)")
     wanted = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).union(open_groups.select("node")).distinct()
-    full_sets = stored(full_shingles(documents.join(wanted, "doc_id", "left_semi"), words))
+    full_sets = written(full_shingles(with_some_ids(documents, wanted), words), "full-sets")
     links = stored(confirmed(stars, full_sets, similarity))
     joined = stored(components(links))
 
@@ -254,21 +255,26 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, similarity: float
             .join(label, "node", "left").withColumn("component", F.coalesce("component", "node")))
     lead = label.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     rest = rest.join(lead, "leader", "left").withColumn("main", F.coalesce("main", "leader"))
-    several = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    several = several.where("low < high")
-    rest = rest.join(several.select("band"), "band", "left_semi")
-    rest = rest.select("band", "number", "node", "n_shingles", "component",
-                       (F.col("component") != F.col("main")).alias("outside"))
+    rest = written(rest.select("band", "number", "node", "n_shingles", "component",
+                               (F.col("component") != F.col("main")).alias("outside")), "unlinked")
     content = full_sets.join(sets.select("node", "registers"), "node")
     more = links_across(in_blocks(rest).join(content, "node"), similarity)
     labels = components(links.union(more))
 
-    by_set = stored(nodes.join(labels, "node", "left").select("set_digest", F.coalesce("component", "node")
-                                                              .alias("component_id")))
-    result = found.select("doc_id", "n_shingles", "set_digest").join(by_set, "set_digest", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"),
-                         (component == F.col("doc_id")).alias("kept"))
+    by_set = written(nodes.join(labels, "node", "left").select(
+        "set_digest", "copies", F.coalesce("component", "node").alias("component_id")), "components")
+    wordless = found.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    linked = join_groups(found.where("n_shingles > 0").select("doc_id", "n_shingles", "set_digest"), by_set,
+                         "set_digest", "copies")
+    return linked.select(wordless.columns).union(wordless).withColumn("kept", F.col("component_id") == F.col("doc_id"))
+
+
+def with_some_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the ``ids``, and few others, without moving a text:
+    the slots into which the ids fall are sent to every task."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)).alias("slot")
+    slots = F.broadcast(ids.select(slot).distinct())
+    return documents.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
 
 
 def full_shingles(documents: DataFrame, words: int) -> DataFrame:
