@@ -23,6 +23,7 @@ from quotaflow.llm.chunks import MARK, ChunkTable, marked_words
 from quotaflow.llm.frames import map_batches, schema_of, table, tokenizer_file, whole_text
 
 MODEL = "piece_bpe_32k.model"
+TEXTS_AT_ONCE = 200  # that a task holds as words
 
 
 def check_vocabulary(model: sentencepiece.SentencePieceProcessor) -> None:
@@ -44,7 +45,9 @@ def encode(texts: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
                                         zip(new, model.encode(new, num_threads=1), strict=True)])
 
         def handle(batch):
-            ids = [x + end for x in words.ids([marked_words(t) for t in batch.column(1).to_pylist()])]
+            texts, ids = batch.column(1), []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids += [x + end for x in words.ids([marked_words(t.as_py()) for t in texts[at:at + TEXTS_AT_ONCE]])]
             ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
             return [batch.column(0), pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))]
 
@@ -58,8 +61,14 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id") -> DataF
 
     def task():
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        return lambda batch: [batch.column(0), batch.column(1),
-                              [model.decode(ids or []) for ids in batch.column(1).to_pylist()]]
+
+        def handle(batch):
+            # One text's ids at a time become Python numbers, which take ten times the room.
+            ends, ids = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
+            return [batch.column(0), batch.column(1),
+                    [model.decode(ids[start:end].tolist()) for start, end in zip(ends, ends[1:])]]
+
+        return handle
 
     return map_batches(encoded.select(id_col, "ids"), schema_of(encoded, id_col, "ids array<int>, decoded string"),
                        task)
