@@ -14,7 +14,6 @@ texts have equal fingerprints.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -71,7 +70,6 @@ def numbered_kmers(text: str, k: int = KMER) -> tuple[np.ndarray, np.ndarray]:
     return (_mixed(hashes + occurrence * _ODD) >> np.uint64(32)).astype(np.uint32), positions
 
 
-@cache
 def hash_functions(count: int) -> tuple[np.ndarray, np.ndarray]:
     """A mask and an odd factor for each hash function."""
     seeds = _mixed(np.arange(1, count + 1, dtype=np.uint64) * _ODD)

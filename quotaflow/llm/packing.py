@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotaflow.functions._workers import ship_by_value
-from quotaflow.llm.vocabulary import added_tokens, byte_encoding
 from quotaflow.llm.frames import schema_of, table, tokenizer_file, whole_text
+from quotaflow.llm.vocabulary import added_tokens, byte_encoding, token_ids
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_ID = 1
@@ -130,8 +130,8 @@ def pack_documents(texts: DataFrame, vocabulary_path: str, id_col: str = "doc_id
 
         n = 0
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encoding.encode_to_numpy(text, allowed_special="all").tobytes() + end
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = token_ids(encoding, text.as_py(), vocabulary_path).tobytes() + end
                 docs[n] = name, ids
                 parts.append((len(ids) // 4, n, 0))
                 waiting += len(ids) // 4

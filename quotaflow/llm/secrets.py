@@ -6,6 +6,8 @@ found by how badly a tokenizer compresses them: words and identifiers make a
 few long tokens, a random string breaks into many short ones. Digests of known
 lengths and UUIDs are random too but no secrets, so they aren't tested.
 
+A random string that reaches beyond a secret of another kind is one of its own.
+
 Defined results: a missing or empty text has no spans; equal rows have equal
 spans; extra columns are ignored. Positions count code points.
 """
@@ -37,9 +39,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+
 # MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hexadecimal, and UUIDs.
 KNOWN_DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                           r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-# Names made of words, each with a short number at most: snake_case-v2, a/path/to10.
+# Names are made of words, each with a short number at most: snake_case-v2, a/path/to10.
 # A longer word is tested, as it may be a random string of letters.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})?[0-9]{0,4}(?:[+/_=-]+|$))+")
+SEPARATORS = re.compile(r"[+/_=-]+")
+NAME_PART = re.compile(r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})?[0-9]{0,4}")
 ALPHABET = 2 * "abcdefghijklmnopqrstuvwxyz"
 # Random strings have about 1.4 characters a token, or 1.7 in letters of one
 # case; long words of English, German, French and Spanish have more than 2.
@@ -49,6 +52,10 @@ SPANS = "array<struct<kind: string, start: int, end: int>>"
 REDACTED = "[secret]"
 
 
+def is_identifier(string: str) -> bool:
+    return all(map(NAME_PART.fullmatch, SEPARATORS.split(string)))
+
+
 def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret, by start and then by kind."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= SHORTEST_VALUE]
@@ -56,8 +63,8 @@ def secret_spans(text: str, encoding, chars_per_token: float = CHARS_PER_TOKEN)
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     formed = list(found)
     for m in CANDIDATE.finditer(text):
-        if (not KNOWN_DIGEST.fullmatch(m[0]) and not IDENTIFIER.fullmatch(m[0]) and m[0].lower() not in ALPHABET
-                and not any(start < m.end() and m.start() < end for _, start, end in formed)
+        if (not KNOWN_DIGEST.fullmatch(m[0]) and not is_identifier(m[0]) and m[0].lower() not in ALPHABET
+                and not any(start <= m.start() and m.end() <= end for _, start, end in formed)
                 and len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0]))):
             found.append(("random", *m.span()))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))

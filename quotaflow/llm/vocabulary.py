@@ -6,7 +6,9 @@ import base64
 import json
 import os
 
+import numpy as np
 import tiktoken
+import tokenizers
 
 from quotaflow.functions._workers import ship_by_value
 
@@ -14,13 +16,17 @@ from quotaflow.functions._workers import ship_by_value
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def described(path: str) -> str:
+    """The JSON file that describes the whole tokenizer of a rank file."""
+    return os.path.splitext(path)[0] + ".json"
+
+
 def added_tokens(path: str) -> dict[str, int]:
     """Tokens that the vocabulary has besides its ranks, with their ids. They
     stand in the JSON file of the same name; without that file there are none."""
-    described = os.path.splitext(path)[0] + ".json"
-    if not os.path.exists(described):
+    if not os.path.exists(described(path)):
         return {}
-    with open(described, encoding="utf-8") as file:
+    with open(described(path), encoding="utf-8") as file:
         return {token["content"]: token["id"] for token in json.load(file).get("added_tokens") or []}
 
 
@@ -32,4 +38,17 @@ def byte_encoding(path: str, added: dict[str, int] | None = None) -> tiktoken.En
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added or {})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str, path: str) -> np.ndarray:
+    """The ids of a text as unsigned 32-bit numbers, those of added tokens too.
+
+    The encoding refuses runs of about a million white space characters. Such
+    texts are encoded from the JSON file of the same name, which takes longer.
+    """
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        whole = tokenizers.Tokenizer.from_file(described(path))
+        return np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 ship_by_value(__name__)

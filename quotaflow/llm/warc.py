@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.functions._workers import ship_by_value
-from quotaflow.llm.frames import new_folder, table, whole_text
+from quotaflow.llm.frames import join_groups, new_folder, table, whole_text, written
 
 # The skippable frame that holds an archive's dictionary, and the frame of a
 # dictionary that is itself compressed.
@@ -215,12 +215,15 @@ def as_records(pages: DataFrame, id_col: str = "page_id", uri_col: str = "url",
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(uri_col).cast("string").alias("target_uri"),
                         F.encode(html, "UTF-8").alias("payload"), F.sha1(html).alias("payload_digest"),
                         F.octet_length(html).cast("long").alias("payload_bytes"))
-    repeated = (rows.where(F.col("payload_bytes") >= smallest_revisit).groupBy("payload_digest")
-                .agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("copies"))
-                .where("copies > 1").drop("copies"))
+    # Which page refers to which is decided without the payloads.
+    digests = written(rows.where(F.col("payload_bytes") >= smallest_revisit).select("page_id", "payload_digest"), "digests")
+    repeated = written(digests.groupBy("payload_digest").agg(
+        F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1"), "payloads")
+    revisits = (join_groups(digests, repeated, "payload_digest", "copies").where("page_id != stored_id")
+                .select("page_id", "payload_digest", "stored_id").distinct())
     urn = "urn:page:"
-    refers = F.when(F.col("page_id") != F.col("stored_id"), F.concat(F.lit(urn), F.col("stored_id")))
-    return rows.join(repeated, "payload_digest", "left").select(
+    refers = F.concat(F.lit(urn), F.col("stored_id"))
+    return rows.join(revisits, ["page_id", "payload_digest"], "left").select(
         F.concat(F.lit(urn), F.coalesce(F.col("page_id").cast("string"), F.lit("unknown"))).alias("record_id"),
         "target_uri", "payload", "payload_digest", "payload_bytes", refers.alias("refers_to"))
 
@@ -230,8 +233,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     if "://" not in folder and not folder.startswith("file:"):
         folder = f"file://{folder}"
-    written = write_archives(as_records(table(spark, data_dir, "pages")), folder).collect()  # a row for each archive
-    archives = spark.createDataFrame([(row.path,) for row in written], "path string").repartition(max(1, len(written)))
+    names = [(row.path,) for row in write_archives(as_records(table(spark, data_dir, "pages")), folder).collect()]
+    archives = spark.createDataFrame(names, "path string").repartition(max(1, len(names)))
 
     def page(column: str):
         return F.regexp_extract(column, "[0-9-]+$", 0).cast("long")
