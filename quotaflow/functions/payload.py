@@ -63,6 +63,11 @@ def payload_data(body: Column | str) -> Column:
     return F.coalesce(F.get(complete, 0), F.transform(_elements(b), _as_row))
 
 
+def with_cells(data: Column, cells: list[int]) -> Column:
+    """``data`` with null for all but the given cells of each row."""
+    return F.transform(data, lambda row: F.transform(row, lambda cell, i: F.when(i.isin(cells), cell)))
+
+
 def data_text(body: Column | str) -> Column:
     """The raw JSON text of ``data``; null when missing or JSON null."""
     return F.get_json_object(_col(body), "$.data")

@@ -3,9 +3,9 @@
 The winner of each key is found by an aggregate over the key and the
 ordering columns only, which Spark pre-aggregates on the map side, so a key
 holding a large share of the rows costs one partial result per task rather
-than one task holding all of them. The wide rows of the winners are then
-fetched back by a semi join on their unique id, which is a broadcast join
-where the winners were counted and are few.
+than one task holding all of them. The wide rows of the winners are then picked
+where they lie if the winners were counted and are few; otherwise only the
+columns that are wanted of them are moved.
 
 When the order is a timestamp followed by a bigint id, both are folded
 into one ``decimal(38,0)`` key (microseconds since the epoch times 10^20,
@@ -65,37 +65,58 @@ def latest_keys(df: DataFrame, key: str | Sequence[str], order: Sequence[str], i
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ranking])
 
 
-# Ids that are broadcast at most, about 16 MB of them.
-BROADCAST_IDS = 1_000_000
+# Ids that are sent to every task at most; they take about 40 MB there.
+BROADCAST_IDS = 500_000
 
 
-def few_or_all(ids: DataFrame) -> DataFrame:
-    """The rows of ``ids`` stored, and marked for a broadcast if they are few."""
-    checkpoint_dir(ids.sparkSession)
-    ids = ids.checkpoint()
-    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+def with_place(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` with ``place``, a number for each row's place in its files that
+    tells copies of a row apart, and whether it has one. Rows that don't come
+    from files all have the place 0."""
+    try:
+        return df.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index")), True
+    except AnalysisException:
+        return df.withColumn("place", F.lit(0).cast("bigint")), False
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """Rows of ``df`` whose ``id_column`` occurs in ``ids``. The rows stay
-    where they are unless there are too many ids to send to every task."""
-    return df.join(few_or_all(ids.select(id_column).distinct()), id_column, "left_semi")
+def _stored(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """``ids`` stored, and whether they are few enough to be sent to every task."""
+    checkpoint_dir(ids.sparkSession)
+    ids = ids.checkpoint()
+    return ids, ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
 
 
-def one_copy_each(df: DataFrame, id_column: str) -> DataFrame:
-    """One row of those that share an id and are copies of each other.
+def picked(df: DataFrame, chosen: DataFrame, id_column: str, columns: Sequence[Column | str],
+           moved: Sequence[Column | str] | None = None) -> DataFrame:
+    """``columns`` of the rows of ``df`` whose id occurs in ``chosen``.
 
-    Rows read from files are told apart by their place in them, so only the
-    surplus copies' places are looked up and no row moves; rows from
-    elsewhere are compared as a whole.
+    Where ``chosen`` has a column ``place``, one row is taken for each id: the
+    one at that place. Few ids are sent to every task, so that the rows stay
+    where they are. For more of them the columns are computed first and only
+    they are moved, so wide rows never are; ``moved`` may name narrower ones.
     """
-    try:
-        places = df.select(id_column, F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        return df.distinct()
-    first = places.groupBy(id_column).agg(F.min(F.struct("_file", "_row")).alias("_first"),
-                                          F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    surplus = places.join(first, id_column).where(F.struct("_file", "_row") != F.col("_first"))
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return placed.join(few_or_all(surplus.select("_file", "_row")), ["_file", "_row"], "left_anti").select(df.columns)
+    once = "place" in chosen.columns
+    keys = [id_column, "place"] if once else [id_column]
+    ids, few = _stored(chosen.select(*keys).distinct())
+    rows, placed = with_place(df) if once else (df, True)
+    if few:
+        found = rows.join(F.broadcast(ids), keys).select(*columns)
+    else:
+        narrow = rows.select(*(moved or columns), *keys[1:])
+        found = narrow.join(ids, keys).select(*narrow.columns[:len(columns)])
+    return found if placed else found.dropDuplicates([id_column])
+
+
+def one_copy_each(df: DataFrame, id_column: str, columns: Sequence[Column | str]) -> DataFrame:
+    """``columns`` of ``df``, with one row of those that share an id and are
+    copies of each other. Only ids with copies are looked up, as in ``picked``."""
+    rows, placed = with_place(df)
+    first, few = _stored(rows.groupBy(id_column).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+                         .where("copies > 1").select(id_column, "first"))
+    kept = F.col("first").isNull() | (F.col("first") == F.col("place"))
+    if few:
+        found = rows.join(F.broadcast(first), id_column, "left").where(kept).select(*columns)
+    else:
+        narrow = rows.select(*columns, "place")
+        found = narrow.join(first, id_column, "left").where(kept).select(*narrow.columns[:-1])
+    return found if placed else found.dropDuplicates([id_column])

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaflow import constants as C
-from quotaflow.operators.latest import latest_keys, rows_with_ids
+from quotaflow.operators.latest import latest_keys
 from quotaflow.operators.quota import required_count
 from quotaflow.operators.sequence import with_previous
 from quotaflow.plans.audits import utc_date
 from quotaflow.plans.quota import key_district
 from quotaflow.functions.payload import basic_outcome, data_text
-from quotaflow.plans.responses import (candidate_records, is_usable, payload_rows_of, response_index,
+from quotaflow.plans.responses import (candidate_records, chosen_payloads, is_usable, payload_rows_of, response_index,
                                        tier_of_request, unified_gender)
 from quotaflow.session import checkpoint_dir
 from quotaflow.sources.landing import Landing
@@ -57,8 +57,7 @@ def list_changes_from(responses: DataFrame) -> DataFrame:
                          F.lit(True).alias("new")).unionByName(
         pairs.select(F.col("previous_id").alias("member"), F.col("response_id").alias("pair"),
                      F.lit(False).alias("new")))
-    usable = rows_with_ids(responses, roles.select(F.col("member").alias("response_id")), "response_id")
-    rows = candidate_records(payload_rows_of(usable.select("response_id", "request_id", "fetched_at", "body")))
+    rows = candidate_records(payload_rows_of(chosen_payloads(responses, roles.select(F.col("member").alias("response_id")))))
     tuples = rows.select(F.col("response_id").alias("member"), *TUPLE_COLUMNS)
     sides = tuples.join(roles, "member").groupBy("pair", *TUPLE_COLUMNS).agg(
         F.bool_or("new").alias("in_new"), F.bool_or(~F.col("new")).alias("in_old"))
@@ -84,18 +83,16 @@ def quota_history_from(responses: DataFrame, first_day: dt.date = HISTORY_FIRST_
     """Per day and tier: quota groups and passing groups as known at the end
     of the day."""
     index = response_index(responses, strict=True).where(F.col("usable")).withColumn("day", utc_date("fetched_at"))
-    daily = latest_keys(index, ["request_id", "day"], ["fetched_at"], "response_id")
+    daily = latest_keys(index, ["request_id", "day"], ["fetched_at"], "response_id", carry=["place"])
     following = Window.partitionBy("request_id").orderBy("day")
-    spans = daily.select("request_id", "response_id", "day",
+    spans = daily.select("request_id", "response_id", "place", "day",
                          F.lead("day").over(following).alias("next_day"))
     first, last = F.lit(first_day), F.lit(last_day)
     start = F.greatest(F.col("day"), first)
     end = F.least(F.coalesce(F.date_sub("next_day", 1), last), last)
-    valid = spans.where(start <= end).select("response_id", F.sequence(start, end).alias("days"))
+    valid = spans.where(start <= end).select("response_id", "place", F.sequence(start, end).alias("days"))
 
-    bodies = rows_with_ids(responses.select("response_id", "request_id", "fetched_at", "body"),
-                           valid, "response_id").distinct()
-    rows = candidate_records(payload_rows_of(bodies), divert=True)
+    rows = candidate_records(payload_rows_of(chosen_payloads(responses, valid)))
     per_response = rows.groupBy(
         "response_id", F.upper("party").alias("party"), tier_of_request("request_id").alias("tier"),
         key_district().alias("district")).agg(

@@ -4,8 +4,10 @@ each request stands on, payload rows and their text nodes.
 Bodies are the bulk of the data. Decisions about responses are made on a
 narrow index (ids, times and an outcome computed on the JVM), and bodies
 are touched again only for the responses chosen. Copies of a recorded row
-share its ``response_id``; jobs that need one copy per response drop the
-surplus ones by their place in the files, so no body is shuffled.
+share its ``response_id``; jobs that need one copy per response take the one
+at a place that the index names. No body is ever shuffled: where there are too
+many responses to pick them in place, their payload is decoded first and cut
+to the cells that are needed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from quotaflow import constants as C
 from quotaflow.functions import payload as P
 from quotaflow.functions.html import cells_text_nodes, with_text_nodes
 from quotaflow.functions.text import is_integer_text, strip_whitespace
-from quotaflow.operators.latest import latest_keys, one_copy_each, rows_with_ids
+from quotaflow.operators.latest import latest_keys, one_copy_each, picked, with_place
 from quotaflow.session import work_dir
 from quotaflow.sources.landing import Landing
 
@@ -35,7 +37,8 @@ def is_usable(outcome: Column | str) -> Column:
 
 def response_index(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One narrow row per recorded row (copies included): response_id,
-    request_id, status, fetched_at, recorded_at, outcome, usable.
+    request_id, status, fetched_at, recorded_at, outcome, usable, and
+    ``place``, which tells copies apart.
 
     With ``strict`` a status-200 JSON body without ``data`` (or with a null
     one) fails the job, naming its request.
@@ -46,41 +49,48 @@ def response_index(responses: DataFrame, strict: bool = False) -> DataFrame:
         message = F.concat(F.lit("response without data for request "), F.col("request_id"),
                            F.lit(" (response "), F.col("response_id").cast("string"), F.lit(")"))
         usable = F.when(P.data_missing("status", "body"), F.raise_error(message).cast("boolean")).otherwise(usable)
-    return responses.select("response_id", "request_id", "status", "fetched_at", "recorded_at",
-                            outcome.alias("outcome"), usable.alias("usable"))
+    return with_place(responses)[0].select("response_id", "request_id", "status", "fetched_at", "recorded_at",
+                                           outcome.alias("outcome"), usable.alias("usable"), "place")
 
 
 def latest_usable(index: DataFrame) -> DataFrame:
     """Per request_id the usable response it stands on: greatest fetched_at,
     ties to the greater response_id. Columns: request_id, fetched_at,
-    response_id."""
-    return latest_keys(index.where(F.col("usable")), "request_id", ["fetched_at"], "response_id")
+    response_id, place."""
+    return latest_keys(index.where(F.col("usable")), "request_id", ["fetched_at"], "response_id", carry=["place"])
 
 
-def chosen_bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One copy of each chosen response: response_id, request_id,
-    fetched_at, body."""
-    picked = rows_with_ids(one_copy_each(responses, "response_id"), chosen, "response_id")
-    return picked.select("response_id", "request_id", "fetched_at", "body")
+# Cells of a payload row that hold something about the candidate.
+CANDIDATE_CELLS = sorted({cell for cell, _ in (*C.FIELD_POSITIONS.values(), C.DOMICILE_POSITION)})
 
 
-def usable_bodies(responses: DataFrame) -> DataFrame:
+def _payload(data: Column) -> list[Column | str]:
+    return ["response_id", "request_id", "fetched_at", data.alias("data")]
+
+
+def chosen_payloads(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The candidates' cells of the chosen responses (response_id, and place
+    where one copy is wanted): response_id, request_id, fetched_at, data."""
+    data = P.payload_data("body")
+    return picked(responses, chosen, "response_id", _payload(data), moved=_payload(P.with_cells(data, CANDIDATE_CELLS)))
+
+
+def usable_payloads(responses: DataFrame) -> DataFrame:
     """One copy of every usable response: response_id, request_id,
-    fetched_at, body."""
-    usable = one_copy_each(responses, "response_id").where(is_usable(P.basic_outcome("status", "body")))
-    return usable.select("response_id", "request_id", "fetched_at", "body")
+    fetched_at, data."""
+    usable = responses.where(is_usable(P.basic_outcome("status", "body")))
+    return one_copy_each(usable, "response_id", _payload(P.payload_data("body")))
 
 
-def current_bodies(responses: DataFrame, strict: bool = True) -> DataFrame:
+def current_payloads(responses: DataFrame, strict: bool = True) -> DataFrame:
     """The latest usable response of every request, one copy each."""
-    return chosen_bodies(responses, latest_usable(response_index(responses, strict=strict)))
+    return chosen_payloads(responses, latest_usable(response_index(responses, strict=strict)))
 
 
-def payload_rows_of(bodies: DataFrame) -> DataFrame:
+def payload_rows_of(payloads: DataFrame) -> DataFrame:
     """One row per element of ``data``: response_id, request_id,
     fetched_at, row_index (from 0), cells."""
-    return bodies.select("response_id", "request_id", "fetched_at",
-                         F.posexplode(P.payload_data("body")).alias("row_index", "cells"))
+    return payloads.select("response_id", "request_id", "fetched_at", F.posexplode("data").alias("row_index", "cells"))
 
 
 def _any_null(values) -> Column:
@@ -143,7 +153,7 @@ RAW_COLUMNS = ["request_id", "party", "district", "list_position", "name", "gend
 
 def raw_candidates_from(responses: DataFrame) -> DataFrame:
     """One row per candidate of the latest usable response of each request."""
-    return candidate_records(payload_rows_of(current_bodies(responses))).select(*RAW_COLUMNS)
+    return candidate_records(payload_rows_of(current_payloads(responses))).select(*RAW_COLUMNS)
 
 
 def tier_of_request(request_id: Column | str) -> Column:
@@ -183,13 +193,13 @@ def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the data array of every usable response."""
-    rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
+    rows = payload_rows_of(usable_payloads(Landing(spark, data_dir).responses))
     return rows.select("response_id", "request_id", F.col("row_index").cast("int"), "cells")
 
 
 def html_text_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text nodes of every cell of every usable response, in document order."""
-    rows = payload_rows_of(usable_bodies(Landing(spark, data_dir).responses))
+    rows = payload_rows_of(usable_payloads(Landing(spark, data_dir).responses))
     cells = rows.select("response_id", F.col("row_index").cast("int").alias("row_index"),
                         F.posexplode("cells").alias("cell_index", "cell"))
     nodes = with_text_nodes(cells, [F.col("cell")], "nodes").select(
@@ -244,9 +254,17 @@ def response_outcomes_from(responses: DataFrame) -> DataFrame:
 
 def quarantine(responses: DataFrame, outcomes: DataFrame, path: str) -> None:
     """Write every response that isn't usable, with its outcome, to a new
-    table at ``path``."""
-    refused = outcomes.where(F.col("outcome") != P.USABLE).select("response_id", "outcome")
-    one_copy_each(responses, "response_id").join(refused, "response_id").write.parquet(path)
+    table at ``path``.
+
+    What a response's own columns tell is decided where it lies. Only the
+    malformed ones, which look usable until their cells are read, are looked
+    up by their ids."""
+    columns = responses.columns
+    outcome = P.basic_outcome("status", "body")
+    refused = one_copy_each(responses.where(outcome != P.USABLE), "response_id", [*columns, outcome.alias("outcome")])
+    malformed = outcomes.where(F.col("outcome") == P.MALFORMED).select("response_id")
+    found = picked(responses.where(outcome == P.USABLE), malformed, "response_id", columns).dropDuplicates(["response_id"])
+    refused.unionByName(found.withColumn("outcome", F.lit(P.MALFORMED))).write.parquet(path)
 
 
 def response_outcomes(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:

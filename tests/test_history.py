@@ -6,7 +6,7 @@ import plain_rules as rules
 from conftest import landing
 from pyspark.sql import functions as F
 from quotaflow.plans.history import list_changes_from
-from quotaflow.plans.responses import candidate_records, payload_rows_of, response_index, usable_bodies
+from quotaflow.plans.responses import candidate_records, payload_rows_of, response_index, usable_payloads
 from quotaflow.sources.landing import Landing
 
 
@@ -14,7 +14,7 @@ def plain_changes(responses):
     """Sets of candidates of each usable response, compared in order."""
     order = response_index(responses).where("usable").select("request_id", "fetched_at", "response_id").distinct().collect()
     sets = defaultdict(set)
-    for r in candidate_records(payload_rows_of(usable_bodies(responses))).collect():
+    for r in candidate_records(payload_rows_of(usable_payloads(responses))).collect():
         sets[r.response_id].add((r.party, r.list_position, r.name, r.gender))
     found, before = [], {}
     for request, at, response in sorted(map(tuple, order)):

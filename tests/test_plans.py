@@ -1,6 +1,9 @@
 """Plan shape: no Python where none is needed, pushed-down scans."""
 
+import pytest
 from conftest import landing
+from quotaflow.operators import latest
+from quotaflow.plans.history import candidate_list_changes, quota_status_history
 from quotaflow.plans.quota import quota_report_from
 from quotaflow.plans.responses import html_text_nodes, payload_rows, raw_candidates, response_index
 from quotaflow.sources.landing import Landing
@@ -27,9 +30,14 @@ def test_response_index_reads_only_needed_columns_without_python(spark):
     assert "error" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_bodies_are_never_shuffled(spark):
-    for job in (payload_rows, html_text_nodes, raw_candidates):
+@pytest.mark.parametrize("broadcast_ids", [latest.BROADCAST_IDS, 0])
+def test_bodies_are_never_shuffled(spark, monkeypatch, broadcast_ids):
+    jobs = (payload_rows, html_text_nodes, raw_candidates, candidate_list_changes, quota_status_history)
+    rows = [job(spark, landing("sf0.001")).count() for job in jobs]
+    monkeypatch.setattr(latest, "BROADCAST_IDS", broadcast_ids)
+    for job, want in zip(jobs, rows, strict=True):
         df = job(spark, landing("sf0.001"))
+        assert df.count() == want
         details = df._jdf.queryExecution().explainString(
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
         exchanges = [part for part in details.split("\n\n") if ") Exchange" in part]

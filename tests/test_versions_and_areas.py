@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotaflow.plans import areas, release, versions
 from quotaflow.plans.quota import quota_report
 from quotaflow.plans.responses import (candidate_records, clean_candidates, payload_rows_of, raw_candidates_from,
-                                       response_index, tier_of_request, usable_bodies)
+                                       response_index, tier_of_request, usable_payloads)
 from quotaflow.plans.seats import local_seat_unpivot
 from quotaflow.sources.landing import Landing
 
@@ -47,7 +47,7 @@ def test_upkeep_removes_what_ended(spark, scratch):
 
 def test_identity_changes_equal_sets_compared_in_order(responses):
     persons = defaultdict(lambda: defaultdict(set))
-    for r in candidate_records(payload_rows_of(usable_bodies(responses))).collect():
+    for r in candidate_records(payload_rows_of(usable_payloads(responses))).collect():
         persons[r.response_id][r.party.upper()].add(" ".join(r.name.upper().split()))
     order = response_index(responses).where("usable").select(
         "request_id", "fetched_at", "response_id", tier_of_request("request_id")).distinct().collect()
