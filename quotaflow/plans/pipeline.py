@@ -1,7 +1,8 @@
 """A whole run: landing tables to the three written outputs, with profiles.
 
 ``run_pipeline`` writes the seat table, the candidate table and the quota
-report as Parquet, replacing earlier output. The quota report is built
+report as Parquet. Readers of the output see them in place of earlier ones as
+soon as the run is whole. The quota report is built
 from the two written tables read back, so the response bodies are decoded
 once per run. Row counts are taken with ``observe`` while the tables are
 written, without a second pass; the other tables are counted by
@@ -10,8 +11,6 @@ aggregates that Spark runs next to each other.
 
 from __future__ import annotations
 
-import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.operators.profiling import describe, row_counts
+from quotaflow.outputs import Output
 from quotaflow.plans.catalog import catalog_from_rows, code_sheet_rows, requests_from_catalog
 from quotaflow.plans.quota import quota_report_from
 from quotaflow.plans.responses import clean_candidates, raw_candidates_from
@@ -88,18 +88,20 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Build every derived table, write the three outputs under ``out_dir``
+    """Build every derived table, write the three outputs to ``out_dir``
     together with the coverage check (distinct district labels received
-    against requests made), and return each derived table's row count.
+    against requests made) and the outputs' column types, and return each
+    derived table's row count.
 
-    ``out_dir`` is a new folder for each run: tables that it already holds
-    are never replaced, the run fails instead."""
+    The tables replace those of earlier runs; ``outputs.Output`` reads them."""
+    output = Output(spark, out_dir)
+    run = output.new_run()
     t = derived_tables(spark, data_dir)
     counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         seen = Observation(name)
-        path = os.path.join(out_dir, name)
+        path = f"{run}/{name}"
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         counts[name] = int(seen.get["rows"])
         return spark.read.parquet(path)
@@ -107,7 +109,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     seats = write("seat_allocations", t.seat_allocations)
     cands = write("candidates", t.candidates)
     counts["raw_candidates"] = counts["candidates"]
-    write("quota_report", quota_report_from(cands, seats))
+    report = write("quota_report", quota_report_from(cands, seats))
     small = row_counts({"district_catalog": t.district_catalog, "district_requests": t.district_requests}) \
         .unionByName(cands.agg(F.count_distinct("district").alias("rows"))
                      .select(F.lit("labels_received").alias("table_name"), "rows"))
@@ -115,14 +117,16 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     labels = counts.pop("labels_received")
     coverage = [(labels, counts["district_requests"], labels - counts["district_requests"])]
     spark.createDataFrame(coverage, "labels_received bigint, requests bigint, difference bigint") \
-        .coalesce(1).write.parquet(os.path.join(out_dir, "coverage_check"))
+        .coalesce(1).write.parquet(f"{run}/coverage_check")
+    describe(spark, {"seat_allocations": seats, "candidates": cands, "quota_report": report}) \
+        .coalesce(1).write.parquet(f"{run}/column_types")
+    output.publish(run)
     return counts
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole run; returns (table_name, rows) of the six derived tables."""
-    target = out_dir or work_dir(spark, f"full_refresh/{uuid.uuid4().hex}")
-    counts = run_pipeline(spark, data_dir, target)
+    counts = run_pipeline(spark, data_dir, out_dir or work_dir(spark, "full_refresh"))
     rows = [(name, counts[name]) for name in DERIVED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

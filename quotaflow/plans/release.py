@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import constants as C
 from quotaflow.operators.profiling import column_profile
+from quotaflow.outputs import Output
 from quotaflow.plans.pipeline import run_pipeline
 from quotaflow.plans.responses import clean_candidates, raw_candidates_from
 from quotaflow.session import work_dir
@@ -31,18 +29,21 @@ def list_documents_from(candidates: DataFrame) -> DataFrame:
 
 
 def district_list_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the documents as JSON to ``path``, by default a new folder for
-    each run below the checkpoint folder, and read them back."""
-    path = path or work_dir(spark, f"district_list_documents/{uuid.uuid4().hex}")
+    """Write the documents as JSON to the output folder ``path``, by default
+    one below the checkpoint folder, in place of the last ones; read them back."""
+    output = Output(spark, path or work_dir(spark, "district_list_documents"))
+    run = output.new_run()
     raw = raw_candidates_from(Landing(spark, data_dir).responses)
     documents = list_documents_from(clean_candidates(raw, keep_request=True))
-    documents.write.json(path)
-    return spark.read.schema(documents.schema).json(path)
+    documents.write.json(f"{run}/documents")
+    output.publish(run)
+    return spark.read.schema(documents.schema).json(f"{run}/documents")
 
 
 def output_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Column types and contents of the three outputs of a run, taken from
     the written files."""
-    folder = out_dir or work_dir(spark, f"output_column_profile/{uuid.uuid4().hex}")
+    folder = out_dir or work_dir(spark, "output_column_profile")
     run_pipeline(spark, data_dir, folder)
-    return column_profile(spark, {name: spark.read.parquet(os.path.join(folder, name)) for name in OUTPUTS})
+    output = Output(spark, folder)
+    return column_profile(spark, {name: output.table(name) for name in OUTPUTS})

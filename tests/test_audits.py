@@ -16,6 +16,7 @@ import pytest
 from conftest import landing
 from pyspark.sql import functions as F
 
+from quotaflow.outputs import Output, replaced
 from quotaflow.plans import audits, pipeline, quota, seats
 
 SEATS = [f"Alokasi Kursi Dapil {n}" for n in range(1, 10)]
@@ -141,12 +142,27 @@ def test_defects_of_seat_pages(spark, folder):
     assert rows(seats.seat_page_defects(spark, folder)) == Counter(want)
 
 
-def test_a_repeated_run_gives_equal_outputs_beside_the_first(spark, folder, scratch):
-    counts = [pipeline.run_pipeline(spark, folder, os.path.join(scratch, run)) for run in ("first", "second")]
+def test_a_repeated_run_replaces_the_outputs(spark, folder, scratch):
+    names, seen, counts = ("seat_allocations", "candidates", "quota_report", "coverage_check", "column_types"), [], []
+    output = Output(spark, scratch + "/out")
+    for _ in range(2):
+        counts.append(pipeline.run_pipeline(spark, folder, scratch + "/out"))
+        seen.append((output.current(), [rows(output.table(name)) for name in names]))
     assert counts[0] == counts[1] and counts[0]["quota_report"] == len(rules.quota_report(folder))
-    for name in ("seat_allocations", "candidates", "quota_report", "coverage_check"):
-        first, second = (rows(spark.read.parquet(os.path.join(scratch, run, name))) for run in ("first", "second"))
-        assert first == second and first
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        pipeline.run_pipeline(spark, folder, os.path.join(scratch, "first"))
+    assert seen[0][1] == seen[1][1] and all(seen[0][1])
+    assert output.superseded() == [seen[0][0]] != [seen[1][0]]
     assert {r.table_name: r.rows for r in pipeline.full_refresh(spark, folder).collect()} == counts[0]
+
+
+def test_readers_see_finished_runs_only(spark, scratch):
+    output = Output(spark, scratch + "/out")
+    with pytest.raises(FileNotFoundError):
+        output.current()
+    assert replaced(spark.range(3), output.root, "t").count() == 3
+    stopped = output.new_run()
+    spark.range(5).write.parquet(f"{stopped}/t")
+    assert output.table("t").count() == 3
+    output.publish(stopped)
+    assert output.table("t").count() == 5
+    with pytest.raises(ValueError):
+        Output(spark, output.root).discard(stopped)  # another object's run

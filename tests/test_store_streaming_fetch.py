@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import landing
+from quotaflow.outputs import Output
 from quotaflow.plans.candidate_store import CandidateStore, upsert_in_two_runs
 from quotaflow.plans.quota import quota_report
 from quotaflow.plans.responses import clean_candidates, raw_candidates, raw_candidates_from, response_outcomes_from
@@ -20,7 +21,6 @@ from quotaflow.sources.landing import Landing
 from quotaflow.sources.fetch import fetch_requests, fetch_to_table
 from quotaflow.sources.landing import RESPONSES_SCHEMA
 from quotaflow.streaming.ingest import response_stream, start_candidate_ingest, start_quota_report_stream
-from quotaflow.streaming.quota_state import QuotaReportState
 from quotaflow.streaming.outcomes import outcome_totals, start_outcome_counts
 
 T0 = dt.datetime(2023, 9, 1, tzinfo=dt.timezone.utc)
@@ -43,13 +43,20 @@ def names_of(df):
 
 
 def test_store_replaces_only_with_newer_responses(spark, scratch):
-    store = CandidateStore(spark, os.path.join(scratch, "store"), buckets=4)
-    store.merge(responses(spark, [(1, "a", ["A1"], 1, 0), (2, "b", ["B1"], 1, 0)]), version=1)
-    assert store.merge(responses(spark, [(3, "a", ["OLD"], 0, 5)]), version=2) == 0
-    assert store.merge(responses(spark, [(1, "a", ["A1"], 1, 0)]), version=3) == 0
-    assert store.merge(responses(spark, [(4, "a", ["A2", "A3"], 2, 0)]), version=4) >= 1
+    store = CandidateStore(spark, os.path.join(scratch, "store"))
+    store.merge(responses(spark, [(1, "a", ["A1"], 1, 0), (2, "b", ["B1"], 1, 0)]))
+    assert store.merge(responses(spark, [(3, "a", ["OLD"], 0, 5)])) == 0
+    assert store.merge(responses(spark, [(1, "a", ["A1"], 1, 0)])) == 0
+    assert store.merge(responses(spark, [(4, "a", ["A2", "A3"], 2, 0)])) >= 1
     assert names_of(store.current()) == [("a", "A2"), ("a", "A3"), ("b", "B1")]
     assert store.cutoff() == dt.datetime(2023, 9, 1, 2, 0)
+    # Rows of a merge that failed before its end are not read.
+    store.current().withColumn("merge", F.lit("failed")).write.mode("append").partitionBy("merge").parquet(f"{scratch}/store/rows")
+    copy = store.copy_to(f"{scratch}/copy")
+    assert names_of(copy.current()) == names_of(store.current()) == [("a", "A2"), ("a", "A3"), ("b", "B1")]
+    assert spark.read.parquet(f"{scratch}/copy/rows").count() == 3
+    assert copy.merge(responses(spark, [(4, "a", ["A2", "A3"], 2, 0), (5, "b", [], 3, 0)])) == 1
+    assert names_of(copy.current()) == [("a", "A2"), ("a", "A3")]
 
 
 def test_upsert_equals_batch_for_any_cutoff(spark, scratch):
@@ -85,12 +92,12 @@ def test_streams_over_many_files_equal_the_batch_jobs(spark, scratch):
     assert sorted(tuple(r) for r in store.current().collect()) == sorted(tuple(r) for r in want.collect())
 
     seats = seat_allocations(spark, d)
-    state = QuotaReportState(spark, os.path.join(scratch, "report"), seats, buckets=5)
+    report = Output(spark, os.path.join(scratch, "report"))
     q = start_quota_report_stream(response_stream(spark, source, files_per_batch=7),
-                                  CandidateStore(spark, os.path.join(scratch, "store2"), keep_changes=True), state,
+                                  CandidateStore(spark, os.path.join(scratch, "store2")), seats, report,
                                   os.path.join(scratch, "ck2"))
     q.awaitTermination()
-    got = state.current()
+    got = report.table("quota_report")
     assert got.exceptAll(quota_report(spark, d)).count() == 0 and quota_report(spark, d).exceptAll(got).count() == 0
 
     counts = os.path.join(scratch, "counts")
@@ -113,16 +120,16 @@ def test_streams_go_on_from_their_checkpoints(spark, scratch):
         for name in landed:
             os.rename(os.path.join(later, name), os.path.join(source, name))
         # New objects, as after a restart; only what is stored goes on.
-        store = CandidateStore(spark, os.path.join(scratch, "store"), buckets=3)
+        store = CandidateStore(spark, os.path.join(scratch, "store"))
         start_candidate_ingest(response_stream(spark, source), store, os.path.join(scratch, "ck1")).awaitTermination()
-        state = QuotaReportState(spark, os.path.join(scratch, "report"), seats, buckets=3)
+        report = Output(spark, os.path.join(scratch, "report"))
         start_quota_report_stream(response_stream(spark, source),
-                                  CandidateStore(spark, os.path.join(scratch, "store2"), buckets=3, keep_changes=True),
-                                  state, os.path.join(scratch, "ck2")).awaitTermination()
+                                  CandidateStore(spark, os.path.join(scratch, "store2")), seats, report,
+                                  os.path.join(scratch, "ck2")).awaitTermination()
         start_outcome_counts(response_stream(spark, source), counts, os.path.join(scratch, "ck3")).awaitTermination()
     want = clean_candidates(raw_candidates(spark, d), keep_request=True)
     assert sorted(tuple(r) for r in store.current().collect()) == sorted(tuple(r) for r in want.collect())
-    assert sorted(map(str, state.current().collect())) == sorted(map(str, quota_report(spark, d).collect()))
+    assert sorted(map(str, report.table("quota_report").collect())) == sorted(map(str, quota_report(spark, d).collect()))
     hours = response_outcomes_from(Landing(spark, d).responses).groupBy(
         F.date_trunc("hour", "fetched_at").alias("window_start"), "outcome").count()
     assert sorted(map(tuple, outcome_totals(spark, counts).collect())) == sorted(map(tuple, hours.collect()))
@@ -145,21 +152,9 @@ def test_fetcher_records_every_outcome(spark, scratch):
     assert landed.count() == 3 and raw_candidates_from(landed).count() == 0
 
 
-def test_report_state_ignores_replays_and_applies_removals(spark, scratch):
-    # Made-up change rows of two merges.
-    schema = ("request_id string, party string, tier string, district string, list_position bigint, "
-              "name string, gender string, sign int")
-    seats = spark.createDataFrame([("DPR RI", "X 1", 4)], "tier string, district string, seats int")
-    state = QuotaReportState(spark, os.path.join(scratch, "state"), seats, buckets=3)
-    first = spark.createDataFrame([("r", "P", "DPR RI", "KOTA X 1", 1, "a", "PEREMPUAN", 1),
-                                   ("r", "P", "DPR RI", "X 1", 2, "b", "LAKI-LAKI", 1),
-                                   ("r", "Q", "DPR RI", "Y 1", 1, "c", "PEREMPUAN", 1)], schema)
-    assert state.apply(first, 1) >= 1
-    assert state.apply(first, 1) == 0
-    got = {(r.party, r.district): (r.candidates, r.men, r.women, r.seats) for r in state.current().collect()}
-    assert got == {("P", "X 1"): (2, 1, 1, 4), ("Q", "Y 1"): (1, 0, 1, None)}
-    second = spark.createDataFrame([("r", "Q", "DPR RI", "Y 1", 1, "c", "PEREMPUAN", -1),
-                                    ("r", "P", "DPR RI", "X 1", 3, "d", "PEREMPUAN", 1)], schema)
-    state.apply(second, 2)
-    got = {(r.party, r.district): (r.candidates, r.women, r.quota_required) for r in state.current().collect()}
-    assert got == {("P", "X 1"): (3, 2, 1.0)}
+def test_replayed_counts_are_read_once(spark, scratch):
+    assert outcome_totals(spark, scratch + "/counts").count() == 0
+    counts = spark.createDataFrame([(T0, "usable", 3, 0), (T0, "usable", 3, 1), (T0, "usable", 3, 1)],
+                                   "window_start timestamp, outcome string, responses bigint, batch bigint")
+    counts.write.parquet(scratch + "/counts")
+    assert [row.responses for row in outcome_totals(spark, scratch + "/counts").collect()] == [6]

@@ -7,6 +7,7 @@ import pytest
 from conftest import landing
 from pyspark.sql import functions as F
 
+from quotaflow.outputs import Output
 from quotaflow.plans import areas, release, versions
 from quotaflow.plans.quota import quota_report
 from quotaflow.plans.responses import (candidate_records, clean_candidates, payload_rows_of, raw_candidates_from,
@@ -40,9 +41,16 @@ def test_upkeep_removes_what_ended(spark, scratch):
     folder, cutoff = landing("sf0.001"), dt.datetime(2023, 9, 25)
     whole = versions.candidate_history(spark, folder, scratch + "/whole").collect()
     report = versions.candidate_history_upkeep(spark, folder, path=scratch + "/kept").collect()
+    output = Output(spark, scratch + "/kept")
     kept = [r for r in whole if r.valid_to is None or r.valid_to > cutoff]
-    assert Counter(spark.read.parquet(scratch + "/kept").collect()) == Counter(kept) and len(kept) < len(whole)
+    assert Counter(output.table("candidate_history").collect()) == Counter(kept) and len(kept) < len(whole)
     assert sum(r.kept for r in report) == len(kept) and sum(r.kept + r.removed for r in report) == len(whole)
+    # A later upkeep goes on from the stored table and doesn't add files to it.
+    later = versions.remove_expired(output, dt.datetime(2023, 10, 1)).collect()
+    left = [r for r in kept if r.valid_to is None or r.valid_to > dt.datetime(2023, 10, 1)]
+    assert Counter(output.table("candidate_history").collect()) == Counter(left)
+    assert sum(r.removed for r in later) == len(kept) - len(left)
+    assert len(output.table("candidate_history").inputFiles()) <= 8
 
 
 def test_identity_changes_equal_sets_compared_in_order(responses):
