@@ -15,21 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotaflow.functions._workers import ship_by_value
 
-CELL_SCHEMA = "page_id bigint, row_number int, column_name string, value string"
-
 _SKIP_TEXT = {"script", "style", "template"}
 
 
-# A cell that is wider than this is cut; each column of it takes memory.
-WIDEST_CELL = 65534
-
-
 def _span(value: str | None) -> int:
     try:
         return max(1, int((value or "1").strip()))
@@ -91,7 +87,7 @@ class _FirstTableParser(HTMLParser):
             if self._row is None:
                 self._row = []
             a = dict(attrs)
-            self._cell = [[], tag == "th", _span(a.get("rowspan")), min(_span(a.get("colspan")), WIDEST_CELL)]
+            self._cell = [[], tag == "th", _span(a.get("rowspan")), _span(a.get("colspan"))]
 
     def handle_endtag(self, tag):
         if self.done:
@@ -132,40 +128,96 @@ def _clean(text: str) -> str | None:
     return value or None
 
 
-def _grid(rows: list[list]) -> list[list[tuple[str | None, bool]]]:
-    """Fill rowspan and colspan: every spanned position repeats the value.
-    A row without any cell stays as an empty list, to keep row positions."""
-    grid: list[list[tuple[str | None, bool]]] = []
-    carry: dict[int, tuple[str | None, bool, int]] = {}
+class Run(NamedTuple):
+    """A value that fills the columns from ``start`` to before ``end``."""
+    start: int
+    end: int
+    value: str | None
+    is_th: bool
+    rows: int  # that it fills, this one included
+
+
+def _beside(run: Run, others: list[Run]) -> Iterator[Run]:
+    """The parts of a run that none of the others covers; these are sorted."""
+    start = run.start
+    for other in others:
+        if other.end > start and other.start < run.end:
+            if other.start > start:
+                yield run._replace(start=start, end=other.start)
+            start = other.end
+    if start < run.end:
+        yield run._replace(start=start)
+
+
+def _grid(rows: list[list]) -> list[list[Run]]:
+    """The runs of each row, with rowspan and colspan filled. However wide a
+    cell is, it stays one run, or a few where others interrupt it. A row without
+    any cell stays as an empty list, to keep row positions."""
+    grid: list[list[Run]] = []
+    above: list[Run] = []
     for cells in rows:
-        active, carry = carry, {}
-        out: dict[int, tuple[str | None, bool]] = {}
-
-        def take(column: int) -> None:
-            value, is_th, left = active.pop(column)
-            out.setdefault(column, (value, is_th))
-            if left > 1 and column not in carry:
-                carry[column] = (value, is_th, left - 1)
-
-        column = 0
+        own, column = [], 0
         for text, is_th, rowspan, colspan in cells:
-            while column in active:
-                take(column)
-                column += 1
-            value = _clean(text)
-            for offset in range(colspan):
-                out[column + offset] = (value, is_th)
-                if rowspan > 1:
-                    carry[column + offset] = (value, is_th, rowspan - 1)
+            for run in above:
+                if run.start <= column < run.end:
+                    column = run.end
+            own.append(Run(column, column + colspan, _clean(text), is_th, rowspan))
             column += colspan
-        for rest in sorted(active):
-            take(rest)
-        grid.append([out.get(i, (None, False)) for i in range(max(out) + 1)] if out else [])
+        grid.append(sorted([*own, *(part for run in above for part in _beside(run, own))]))
+        lasting = [run for run in own if run.rows > 1]
+        lasting += [part for run in above if run.rows > 1 for part in _beside(run, [r for r in own if r.rows > 1])]
+        above = sorted(run._replace(rows=run.rows - 1) for run in lasting)
     return grid
 
 
-def first_table(html: str | None) -> tuple[list[str], list[list[str | None]]] | None:
-    """(column names, data rows) of the first table of a page, or None."""
+class Header(NamedTuple):
+    """The columns from ``start`` to before ``end``, which share a name and are
+    told apart by a number from ``repeated`` on, or are named by position."""
+    start: int
+    end: int
+    name: str | None
+    repeated: int
+
+
+def _headers(cells: list[Run], width: int) -> list[Header]:
+    """The names of a table's columns."""
+    named = [cell for cell in cells if cell.value is not None]
+    found: list[Header] = []
+    gaps = [part for part in _beside(Run(0, width, None, True, 1), named)]
+    # Positions that are also written as a header count as repetitions of it.
+    positions = {int(cell.value): cell.value for cell in named if cell.value.isdecimal() and str(int(cell.value)) == cell.value}
+    numbers = [Run(i, i + 1, name, True, 1) for i, name in positions.items() if any(g.start <= i < g.end for g in gaps)]
+    seen: dict[str, int] = {}
+    for cell in sorted([*named, *numbers]):
+        found.append(Header(cell.start, cell.end, cell.value, seen.get(cell.value, 0)))
+        seen[cell.value] = seen.get(cell.value, 0) + cell.end - cell.start
+    found += [Header(part.start, part.end, None, 0) for gap in gaps for part in _beside(gap, sorted(numbers))]
+    return sorted(found, key=lambda header: header.start)
+
+
+def column_position(headers: list[Header], wanted: str) -> int | None:
+    """The first column with a name, case ignored."""
+    name, _, number = wanted.rpartition(".")
+    for header in headers:
+        if header.name is None:
+            if wanted.isdecimal() and str(int(wanted)) == wanted and header.start <= int(wanted) < header.end:
+                return int(wanted)
+        elif header.name.casefold() == wanted and not header.repeated:
+            return header.start
+        elif header.name.casefold() == name and number.isdecimal() and str(int(number)) == number and int(number):
+            place = header.start + int(number) - header.repeated
+            if header.start <= place < header.end:
+                return place
+    return None
+
+
+def value_at(row: list[Run], column: int) -> str | None:
+    return next((run.value for run in row if run.start <= column < run.end), None)
+
+
+def first_table(html: str | None) -> tuple[list[Header], list[list[Run]]] | None:
+    """(columns, data rows) of the first table of a page, or None. Columns
+    that a row doesn't reach have no run in it."""
     if html is None:
         return None
     parser = _FirstTableParser()
@@ -180,50 +232,47 @@ def first_table(html: str | None) -> tuple[list[str], list[list[str | None]]] |
     else:
         header_rows = []
         for i, row in enumerate(grid):
-            if row and all(is_th for _, is_th in row):
+            if row and all(run.is_th for run in row) and sum(run.end - run.start for run in row) == row[-1].end:
                 header_rows.append(i)
             else:
                 break
-    header_cells = grid[header_rows[-1]] if header_rows else []
     skip = set(header_rows)
+    header = grid[header_rows[-1]] if header_rows else []
     data = [row for i, row in enumerate(grid) if i not in skip and row]
-    width = max([len(header_cells)] + [len(row) for row in data])
-    names: list[str] = []
-    seen: dict[str, int] = {}
-    for i in range(width):
-        name = header_cells[i][0] if i < len(header_cells) else None
-        name = name if name is not None else str(i)
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}.{seen[name]}"
-        else:
-            seen[name] = 0
-        names.append(name)
-    values = [[row[i][0] if i < len(row) else None for i in range(width)] for row in data]
-    return names, values
-
-
-def _cells_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    width = max((row[-1].end for row in [header, *data] if row), default=0)
+    return _headers(header, width), data
+
+
+RUN_SCHEMA = ("page_id bigint, row_number int, first int, width int, name string, repeated int, value string")
+
+
+def _runs_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [field.split()[0] for field in RUN_SCHEMA.split(", ")]
     for batch in batches:
-        out = {"page_id": [], "row_number": [], "column_name": [], "value": []}
+        out = []
         for page_id, html in zip(batch["page_id"], batch["html"]):
-            table = first_table(html)
-            if table is None:
-                continue
-            names, rows = table
+            headers, rows = first_table(html) or ([], [])
             for number, row in enumerate(rows, start=1):
-                for name, value in zip(names, row):
-                    out["page_id"].append(page_id)
-                    out["row_number"].append(number)
-                    out["column_name"].append(name)
-                    out["value"].append(value)
-        yield pd.DataFrame(out).astype({"page_id": "int64", "row_number": "int32"})
+                for header in headers:
+                    whole = Run(header.start, header.end, None, False, 1)
+                    inside = [run._replace(start=max(run.start, header.start), end=min(run.end, header.end))
+                              for run in row if run.start < header.end and header.start < run.end]
+                    for run in (*inside, *_beside(whole, inside)):
+                        out.append((page_id, number, run.start, run.end - run.start, header.name,
+                                    header.repeated + run.start - header.start, run.value))
+        yield pd.DataFrame(out, columns=columns)
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
     """Long table of the first table of every page: one row per data row
-    and column. ``pages`` has ``page_id bigint`` and ``html string``."""
-    return pages.select("page_id", "html").mapInPandas(_cells_batches, CELL_SCHEMA)
+    and column. ``pages`` has ``page_id bigint`` and ``html string``. Wide cells
+    leave Python as one row each and are spread over their columns here."""
+    runs = pages.select("page_id", "html").mapInPandas(_runs_batches, RUN_SCHEMA)
+    cells = runs.select("*", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("i"))
+    number = F.col("repeated") + F.col("i")
+    name = (F.when(F.col("name").isNull(), (F.col("first") + F.col("i")).cast("string"))
+            .when(number == 0, F.col("name")).otherwise(F.concat("name", F.lit("."), number)))
+    return cells.select("page_id", "row_number", name.alias("column_name"), "value")
 
 
 def _columns_batches(columns: Sequence[str], keep: Sequence[str]):
@@ -238,9 +287,8 @@ def _columns_batches(columns: Sequence[str], keep: Sequence[str]):
             carried = [batch[k].tolist() for k in keep]
             for position, (page_id, html) in enumerate(zip(batch["page_id"], batch["html"])):
                 table = first_table(html)
-                names, rows = table if table is not None else ([], [])
-                folded = [n.casefold() for n in names]
-                positions = [folded.index(w) if w in folded else None for w in wanted]
+                headers, rows = table if table is not None else ([], [])
+                positions = [column_position(headers, w) for w in wanted]
                 has_columns = table is not None and all(p is not None for p in positions)
                 records = list(enumerate(rows, start=1))
                 if not records:
@@ -253,7 +301,7 @@ def _columns_batches(columns: Sequence[str], keep: Sequence[str]):
                     out["has_columns"].append(has_columns)
                     out["row_number"].append(number)
                     for i, p in enumerate(positions):
-                        out[f"c{i}"].append(row[p] if row is not None and p is not None else None)
+                        out[f"c{i}"].append(value_at(row, p) if row is not None and p is not None else None)
             frame = pd.DataFrame(out)
             frame["row_number"] = frame["row_number"].astype("Int32")
             yield frame

@@ -19,7 +19,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from quotaflow.sources.html_tables import first_table
+from quotaflow.sources import html_tables
 from quotaflow.sources.workbooks import sheet_rows
 
 ZS = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Zs")
@@ -28,6 +28,16 @@ PREFIX = {"dcs_dpr": "dcs_dpr", "dcs_dprprov": "dcs_dprprov", "dcs_dprdkabko": "
 FOOTER = re.compile(r"Menampilkan 1 sampai (\d+) dari \1 entri")
 
 
+def first_table(html):
+    """(column names, data rows) of a page's first table, or None."""
+    headers, rows = html_tables.first_table(html) or (None, [])
+    if headers is None:
+        return None
+    numbers = [(i, h.name, h.repeated + i - h.start) for h in headers for i in range(h.start, h.end)]
+    names = [str(i) if name is None else f"{name}.{n}" if n else name for i, name, n in numbers]
+    return names, [[html_tables.value_at(row, i) for i in range(len(names))] for row in rows]
+
+
 def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -1,5 +1,7 @@
 """Text cleanup, text nodes of HTML fragments and first-table extraction."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,8 @@ from quotaflow import constants as C
 from quotaflow.functions.html import cells_text_nodes, html_text_nodes, is_plain_markup, text_nodes
 from quotaflow.functions.text import (collapse_whitespace, replace_first, strip_whitespace, to_integer,
                                       trim_spaces)
-from quotaflow.sources.html_tables import first_table
+from plain_rules import first_table
+from quotaflow.sources.html_tables import table_cells, table_columns
 
 
 def one(spark, value, expr):
@@ -134,7 +137,44 @@ def test_every_path_agrees_with_parser(spark, fragments):
 
 
 def test_a_very_long_rowspan_fills_every_row():
-    from quotaflow.sources.html_tables import first_table
     rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(65_600))
     names, found = first_table(f'<table><tr><th>A</th><th>B</th></tr><tr><td rowspan="99999">x</td><td>y</td></tr>{rows}</table>')
     assert len(found) == 65_601 and all(row[0] == "x" for row in found)
+
+
+def test_wide_cells_fill_every_column(spark):
+    page = ('<table><tr><th colspan="70000">A</th><th></th><th>70002</th></tr><tr><td colspan="70000" rowspan=2>x</td><td>y</td></tr>'
+            '<tr><td colspan=2>z</td></tr></table>')
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "<table></table>")], "page_id bigint, html string")
+    cells = table_cells(pages)
+    found = {(r.row_number, r.column_name): r.value for r in cells.where("column_name not like 'A%' or value != 'x'").collect()}
+    assert found == {(1, "70000"): "y", (1, "70002"): None, (2, "70000"): "z", (2, "70002"): "z"}
+    wide = cells.where("value = 'x'")
+    assert wide.count() == 140_000 and wide.select("column_name").distinct().count() == 70_000
+    row = table_columns(pages.where("page_id = 1"), ["a.69999", "70002"], ["last", "numbered"]).where("row_number = 2").first()
+    assert (row["last"], row["numbered"]) == ("x", "z")
+
+
+def test_runs_equal_a_grid_filled_cell_by_cell():
+    draw = random.Random(4)
+    for _ in range(300):
+        rows = [[(draw.choice("abc3 "), draw.randint(1, 3), draw.randint(1, 3)) for _ in range(draw.randint(0, 4))]
+                for _ in range(draw.randint(1, 5))]
+        html = "".join("<tr>" + "".join(f"<td rowspan={r} colspan={c}>{v}" for v, r, c in row) for row in rows)
+        want, above = [], {}  # column: (value, rows left)
+        for row in rows:
+            own, column = {}, 0
+            for value, rowspan, colspan in row:
+                while column in above:
+                    column += 1
+                own |= {column + i: (value.strip() or None, rowspan - 1) for i in range(colspan)}
+                column += colspan
+            filled = {**above, **own}
+            if filled:
+                want.append([filled.get(i, (None, 0))[0] for i in range(max(filled) + 1)])
+            lasting = {i: (value, left - 1) for i, (value, left) in above.items()}
+            lasting = {i: cell for i, cell in lasting.items() if cell[1] > 0}
+            above = lasting | {i: cell for i, cell in own.items() if cell[1] > 0}
+        width = max(map(len, want), default=0)
+        assert first_table(f"<table>{html}</table>") == (list(map(str, range(width))),
+                                                         [row + [None] * (width - len(row)) for row in want])
