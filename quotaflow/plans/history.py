@@ -28,8 +28,8 @@ from quotaflow.operators.sequence import with_previous
 from quotaflow.plans.audits import utc_date
 from quotaflow.plans.quota import key_district
 from quotaflow.functions.payload import basic_outcome, data_text
-from quotaflow.plans.responses import (candidate_records, chosen_payloads, is_usable, payload_rows_of, response_index,
-                                       tier_of_request, unified_gender)
+from quotaflow.plans.responses import (CONTENT, candidate_records, chosen_payloads, is_usable, payload_rows_of,
+                                       response_index, tier_of_request, unified_gender)
 from quotaflow.session import checkpoint_dir
 from quotaflow.sources.landing import Landing
 
@@ -81,16 +81,21 @@ HISTORY_LAST_DAY = dt.date(2023, 10, 2)
 def quota_history_from(responses: DataFrame, first_day: dt.date = HISTORY_FIRST_DAY,
                        last_day: dt.date = HISTORY_LAST_DAY, share: Decimal = C.WOMEN_SHARE) -> DataFrame:
     """Per day and tier: quota groups and passing groups as known at the end
-    of the day."""
-    index = response_index(responses, strict=True).where(F.col("usable")).withColumn("day", utc_date("fetched_at"))
-    daily = latest_keys(index, ["request_id", "day"], ["fetched_at"], "response_id", carry=["place"])
+    of the day. Most crawls repeat the lists of the one before, so each distinct
+    content of a request is decoded once, for all days on which it held."""
+    checkpoint_dir(responses.sparkSession)
+    index = response_index(responses, strict=True, contents=True).where(F.col("usable")).withColumn(
+        "day", utc_date("fetched_at"))
+    daily = latest_keys(index, ["request_id", "day"], ["fetched_at"], "response_id", carry=["place", *CONTENT])
     following = Window.partitionBy("request_id").orderBy("day")
-    spans = daily.select("request_id", "response_id", "place", "day",
-                         F.lead("day").over(following).alias("next_day"))
+    spans = daily.withColumn("next_day", F.lead("day").over(following))
     first, last = F.lit(first_day), F.lit(last_day)
     start = F.greatest(F.col("day"), first)
     end = F.least(F.coalesce(F.date_sub("next_day", 1), last), last)
-    valid = spans.where(start <= end).select("response_id", "place", F.sequence(start, end).alias("days"))
+    # A request has one response for each day at most, so its days are few.
+    valid = spans.where(start <= end).groupBy("request_id", *CONTENT).agg(
+        F.min("response_id").alias("response_id"), F.min_by("place", "response_id").alias("place"),
+        F.flatten(F.collect_list(F.sequence(start, end))).alias("days")).checkpoint()
 
     rows = candidate_records(payload_rows_of(chosen_payloads(responses, valid)))
     per_response = rows.groupBy(

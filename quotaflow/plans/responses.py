@@ -35,12 +35,17 @@ def is_usable(outcome: Column | str) -> Column:
     return col.isin(*USABLE_OUTCOMES)
 
 
-def response_index(responses: DataFrame, strict: bool = False) -> DataFrame:
+# Two hashes of a response's data, which tell its contents apart.
+CONTENT = ["content", "content_2"]
+
+
+def response_index(responses: DataFrame, strict: bool = False, contents: bool = False) -> DataFrame:
     """One narrow row per recorded row (copies included): response_id,
     request_id, status, fetched_at, recorded_at, outcome, usable, and
     ``place``, which tells copies apart.
 
-    With ``strict`` a status-200 JSON body without ``data`` (or with a null
+    With ``contents`` it also has the columns ``CONTENT``, the same for
+    responses with the same data. With ``strict`` a status-200 JSON body without ``data`` (or with a null
     one) fails the job, naming its request.
     """
     outcome = P.basic_outcome("status", "body")
@@ -50,7 +55,8 @@ def response_index(responses: DataFrame, strict: bool = False) -> DataFrame:
                            F.lit(" (response "), F.col("response_id").cast("string"), F.lit(")"))
         usable = F.when(P.data_missing("status", "body"), F.raise_error(message).cast("boolean")).otherwise(usable)
     return with_place(responses)[0].select("response_id", "request_id", "status", "fetched_at", "recorded_at",
-                                           outcome.alias("outcome"), usable.alias("usable"), "place")
+                                           outcome.alias("outcome"), usable.alias("usable"), "place", *[
+        F.xxhash64(F.lit(i), P.data_text("body")).alias(c) for i, c in enumerate(CONTENT) if contents])
 
 
 def latest_usable(index: DataFrame) -> DataFrame:
