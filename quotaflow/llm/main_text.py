@@ -7,6 +7,8 @@ labelled pages: those that mark their article themselves. Parts that name
 themselves as menus, adverts, forms, comments and the like score nothing and
 are left out, inside the region too. A name counts for nothing on a part that
 holds the page's own article, such as a wrapper called after the page's layout.
+A region that lies in an article takes in the whole of it, as tags that no
+labelled page had, such as those of tables, may part it.
 
 Defined results: a missing or empty page, and one without words, has an empty
 text; every row gives one row, repeated ones too; extra columns are ignored.
@@ -62,6 +64,14 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Elements whose end tags may be left out: what a start tag ends, and the
+# parents beyond which it ends nothing. Every block also ends a paragraph.
+LISTS, TABLE = frozenset(("ul", "ol", "menu")), frozenset(("table",))
+ENDED = {"li": (frozenset(("li",)), LISTS), "tr": (frozenset(("tr",)), TABLE),
+         **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))),
+         **dict.fromkeys(("td", "th"), (frozenset(("td", "th")), TABLE | {"tr"})),
+         **dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset(("thead", "tbody", "tfoot")), TABLE))}
+
 
 def named_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element's names say that it is no main text."""
@@ -91,6 +101,17 @@ def article_holders(page: list[tuple[str, str, bool, tuple, tuple | None]]) -> s
     return holders.union(own) if own and inside[own] > outside else holders
 
 
+def ended_by(tag: str, open_tags: list[str]) -> int:
+    """How many of the innermost open elements the start of a block ends."""
+    siblings, parents = ENDED.get(tag, ((), ()))
+    for i in range(len(open_tags) - 1, -1, -1) if siblings else ():
+        if open_tags[i] in siblings:
+            return len(open_tags) - i
+        if open_tags[i] in parents:
+            break
+    return int(open_tags[-1:] == ["p"])
+
+
 def tokens(html: str) -> list[tuple[str, str, bool, bool]]:
     """(tag, text, aside, in an article) for each tag and each stretch of text."""
     page: list[tuple[str, str, bool, tuple, tuple | None]] = []
@@ -114,7 +135,10 @@ def tokens(html: str) -> list[tuple[str, str, bool, bool]]:
                     if open_tags.pop() == tag:
                         break
                 continue
-            if tag not in EMPTY and tag not in INLINE and tag != "p":
+            if tag not in EMPTY and tag not in INLINE:
+                for _ in range(ended_by(tag, open_tags)):
+                    aside, named, article = around.pop()
+                    open_tags.pop()
                 open_tags.append(tag)
                 around.append((aside, named, article))
                 if tag in ARTICLE:
@@ -177,6 +201,11 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """The text of the best region: blocks in page order, joined by a space."""
     page = tokens(html)
     start, end = best_region(scored(page, weights))
+    if any(article and text.strip() and not aside for _, text, aside, article in page[start:end]):
+        while start and page[start - 1][3]:
+            start -= 1
+        while end < len(page) and page[end][3]:
+            end += 1
     parts = []
     for tag, text, aside, _ in page[start:end]:
         if tag:
@@ -190,11 +219,13 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 def fit_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
                 limit: int = LABELLED_PAGES) -> dict[str, float]:
     """Weights from ``limit`` labelled pages, chosen by a hash of their ids.
-    Very long pages are not used as labels."""
-    sample = (pages.where(F.octet_length(html_col) <= LABELLED_PAGE_BYTES)
-              .where(F.col(html_col).rlike("(?i)<(article|main)[ >]"))
-              .orderBy(F.xxhash64(id_col), html_col).limit(limit).select(html_col))
-    return learned_weights([row[0] for row in sample.collect()])
+    Very long pages are not used as labels. Only the chosen pages are fetched."""
+    labelled = pages.where(F.octet_length(html_col) <= LABELLED_PAGE_BYTES).where(
+        F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(
+        F.xxhash64(id_col, html_col).alias("order"), F.col(html_col).alias("html"))
+    chosen = [row.order for row in labelled.select("order").distinct().orderBy("order").limit(limit).collect()]
+    found = labelled.where(F.col("order").isin(chosen)).dropDuplicates(["order"]).collect()
+    return learned_weights([row.html for row in sorted(found)])
 
 
 def extract(pages: DataFrame, weights: dict[str, float], id_col: str = "page_id", url_col: str = "url",
