@@ -63,6 +63,7 @@ SEAT_SHEET_FOOTER = r"^Menampilkan 1 sampai (\d+) dari \1 entri$"
 CODE_COLUMN = "kode dapil"
 TIER_COLUMN = "jenis dapil"
 PROVINCE_COLUMN = "PROVINSI"
+NAME_COLUMN = "nama dapil"
 
 # Column headers of the local seat sheets.
 AREA_CODE_COLUMN = "KODE KABUPATEN/ KOTA"

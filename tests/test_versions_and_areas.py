@@ -8,12 +8,14 @@ from conftest import landing
 from pyspark.sql import functions as F
 
 from quotaflow.outputs import Output
-from quotaflow.plans import areas, release, versions
+from quotaflow.plans import areas, master, release, versions
+from quotaflow.plans.catalog import district_catalog
 from quotaflow.plans.quota import quota_report
 from quotaflow.plans.responses import (candidate_records, clean_candidates, payload_rows_of, raw_candidates_from,
                                        response_index, tier_of_request, usable_payloads)
-from quotaflow.plans.seats import local_seat_unpivot
+from quotaflow.plans.seats import local_seat_unpivot, seat_allocations
 from quotaflow.sources.landing import Landing
+from quotaflow.sources.workbooks import workbook_rows
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +123,52 @@ def test_column_profile(spark, current):
     names = rows["candidates", "name"]
     assert (names.rows, names.nulls, names.distinct_values) == (len(current), 0, len({r.name for r in current}))
     assert rows["quota_report", "seats"].data_type == "int" and rows["quota_report", "seats"].nulls > 0
+
+
+def test_status_changes_equal_lists_compared_in_order(spark):
+    responses = Landing(spark, landing("sf0.01")).responses
+    rows = defaultdict(lambda: defaultdict(list))
+    for r in candidate_records(payload_rows_of(usable_payloads(responses))).collect():
+        rows[r.response_id][r.party.upper()].append(r.gender)
+    order = {(r.request_id, r.fetched_at): r.response_id for r in sorted(
+        response_index(responses).where("usable").collect(), key=lambda r: r.response_id)}
+    before, want = {}, Counter()
+    for (request, at), response in sorted(order.items()):
+        for party, genders in rows[response].items():
+            now = len(genders), genders.count("PEREMPUAN")
+            old = before.get((request, party))
+            passes = [n is not None and 10 * n[1] >= 3 * n[0] for n in (old, now)]
+            if old and passes[0] != passes[1]:
+                want[request, party, at, "met" if passes[1] else "missed", *old, *now] += 1
+            before[request, party] = now
+    found = versions.status_changes_from(responses).drop("tier").collect()
+    assert want and Counter(map(tuple, found)) == want
+
+
+def test_district_master(spark, scratch):
+    folder = landing("sf0.001")
+    land, found = Landing(spark, folder), master.district_master(spark, folder, scratch).collect()
+    catalogued = {(r.district_code, r.tier) for r in district_catalog(spark, folder).collect() if r.endpoint and r.district_code}
+    assert {(r.district_code, r.tier) for r in found} == catalogued and len(found) == len(catalogued)
+    names = defaultdict(set)
+    for r in workbook_rows(land.code_workbooks, ["kode dapil", "jenis dapil", "nama dapil"]).collect():
+        names[r["kode dapil"], r["jenis dapil"]].add(" ".join((r["nama dapil"] or "").split()))
+    entries = {r.district_code: r for r in sorted(land.local_districts.collect(), key=lambda r: r.entry_id)}
+    seats, lists = defaultdict(list), defaultdict(list)
+    for r in local_seat_unpivot(spark, folder).collect():
+        seats[r.area_code, r.district_number].append(r.seats)
+    for r in seat_allocations(spark, folder).collect():
+        seats[r.tier, r.district].append(r.seats)
+    for r in raw_candidates_from(land.responses).collect():
+        lists[r.request_id].append(r)
+    for r in found:
+        assert r.name == min(names[r.district_code, r.tier] - {""}, default=None)
+        local = entries.get(r.district_code) if r.tier == "DPRD KABUPATEN/KOTA" else None
+        assert (r.area_code, r.district_number) == ((local.area_code, local.district_number) if local else (None, None))
+        own = [] if r.tier == "DPRD KABUPATEN/KOTA" and not local else seats[
+            (local.area_code, local.district_number) if local else (r.tier, r.name)]
+        assert (r.seat_rows, r.seats) == (len(own), own[0] if len(set(own)) == 1 else None)
+        mine = lists[r.request_id]
+        assert (r.labels, r.lists, r.candidates) == (
+            sorted({c.district for c in mine}), len({c.party.upper() for c in mine}), len(mine))
+    assert sum(r.seats is not None for r in found) > len(found) / 2 < sum(r.candidates > 0 for r in found) * 2
