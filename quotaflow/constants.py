@@ -94,3 +94,6 @@ DOMICILE_POSITION = (6, 1)
 
 # Column of the seat pages that lists a district's areas, between commas.
 PAGE_AREAS_COLUMN = "wilayah"
+
+# Column of the seat pages that names the province.
+PAGE_PROVINCE_COLUMN = "provinsi"
