@@ -45,6 +45,7 @@ REGISTERS = BANDS * ROWS
 BASE = 1.001
 RATE = 20.0
 LARGEST_REGISTER = (1 << 16) - 1
+SHINGLES_AT_ONCE = 1024
 
 LEADERS = 4
 ID_SLOTS = 1 << 21  # that are sent to every task at most
@@ -63,12 +64,12 @@ def registers(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) ->
     """The registers of a set. The smallest hash gives the smallest value of
     the exponential distribution, so only that one is transformed."""
     hashes = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.empty(REGISTERS, dtype=np.uint32)
-    values = np.empty_like(hashes)
-    for i, (mask, factor) in enumerate(zip(*functions, strict=True)):
-        np.bitwise_xor(hashes, mask, out=values)
-        np.multiply(values, factor, out=values)
-        least[i] = values.min()
+    masks, factors = (values[:, None] for values in functions)
+    least = np.full(REGISTERS, 0xFFFFFFFF, dtype=np.uint32)
+    for at in range(0, len(hashes), SHINGLES_AT_ONCE):
+        values = hashes[at:at + SHINGLES_AT_ONCE] ^ masks
+        values *= factors
+        np.minimum(least, values.min(axis=1), out=least)
     smallest = -np.log1p(-(least + 0.5) / 2.0 ** 32) / RATE
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, LARGEST_REGISTER).astype("<u2")
 
