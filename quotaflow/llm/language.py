@@ -63,20 +63,25 @@ class ByteNetwork:
         ``keep`` gets what the backward pass needs of each step."""
         steps, width = text.shape
         units = self.states.shape[1]
+        # Gates come before windows here, so that each is one run of memory.
+        inputs, weights = (np.ascontiguousarray(p.reshape(2, -1, 3, units).transpose(0, 2, 1, 3))
+                           for p in (self.inputs, self.states))
         found = np.empty((2, steps, width, units), dtype=np.float32)
         state = np.zeros((2, width, units), dtype=np.float32)
+        read = np.empty((2, 3, width, units), dtype=np.float32)
         for t in range(steps):
-            read = np.stack([self.inputs[0].take(text[t], axis=0), self.inputs[1].take(text[steps - 1 - t], axis=0)])
-            carried = state @ self.states
-            gates = read[..., :2 * units] + carried[..., :2 * units]
+            for direction, at in enumerate((t, steps - 1 - t)):
+                np.take(inputs[direction], text[at], axis=1, out=read[direction], mode="clip")
+            carried = state[:, None] @ weights
+            gates = read[:, :2] + carried[:, :2]
             gates *= 0.5
             np.tanh(gates, out=gates)
             gates *= 0.5
             gates += 0.5
-            reset, update = gates[..., :units], gates[..., units:]
-            new = np.tanh(read[..., 2 * units:] + reset * carried[..., 2 * units:])
+            reset, update = gates[:, 0], gates[:, 1]
+            new = np.tanh(read[:, 2] + reset * carried[:, 2])
             if keep is not None:
-                keep.append((state, reset, update, new, carried[..., 2 * units:]))
+                keep.append((state, reset, update, new, carried[:, 2]))
             state = new + update * (state - new)
             found[0, t] = state[0]
             found[1, steps - 1 - t] = state[1]
