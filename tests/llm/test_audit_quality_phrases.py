@@ -123,6 +123,20 @@ def test_quality_of_odd_texts(spark):
     assert {r[0] for r in documents.select(quality_ranking.score_of(only_good)).collect()} == {1.0}
 
 
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts: those of one kind shout, and only a few of many are bad.
+    documents = spark.range(6000).selectExpr(
+        "id AS doc_id", "IF(id % 100 = 7, 'BUY!! NOW!! ' || id, 'A calm line of words, number ' || id) AS text")
+    labels = documents.selectExpr("doc_id", "IF(doc_id % 100 = 7, 0, 1) AS quality")
+    rows = documents.selectExpr("doc_id", "doc_id % 100 != 7 AS good", "array(float(doc_id)) AS features")
+    blocks = quality_ranking.dealt(rows, "doc_id", 5940, 60).collect()
+    assert sorted(f[0] for b in blocks for f, c in zip(b.features, b.counts) if c) == list(range(6000))
+    assert all(len(set(b.good)) == 2 for b in blocks)
+    ranking = quality_ranking.fit(documents, labels)
+    scores = documents.select("doc_id", quality_ranking.score_of(ranking).alias("score"))
+    assert scores.where("(score < 0.5) != (doc_id % 100 = 7)").count() == 0
+
+
 def plain_collocations(texts, longest, least, best):
     counts, total = defaultdict(Counter), Counter()
     for _, text, lang in texts:
