@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from conftest import landing
-from quotaflow.plans.responses import raw_candidates_from, response_outcomes, response_outcomes_from
+from quotaflow.plans.responses import payload_rows_of, raw_candidates_from, response_outcomes, response_outcomes_from
 from quotaflow.sources.landing import RESPONSES_SCHEMA
 
 T0 = dt.datetime(2023, 9, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -99,3 +99,13 @@ def test_extraction_fails_naming_the_request(spark, bad):
     # wrapped as a Java exception; the job fails either way.
     with pytest.raises((PySparkException, Py4JJavaError), match="kode_dapil=9999"):
         raw_candidates_from(df).collect()
+
+
+def test_bodies_are_not_decoded_before_the_chosen_ones_are_picked(spark):
+    """An array of decoded rows isn't tested for elements below the join."""
+    payloads = spark.range(3).selectExpr("id AS response_id", "'r' AS request_id", "current_timestamp() AS fetched_at",
+                                         "from_json(concat('[[', id, ']]'), 'array<array<string>>') AS data")
+    chosen = spark.range(1).selectExpr("id AS response_id")
+    rows = payload_rows_of(payloads.join(chosen, "response_id"))
+    assert "size(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.response_id, r.row_index, r.cells) for r in rows.collect()] == [(0, 0, ["0"])]
