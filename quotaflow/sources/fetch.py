@@ -48,10 +48,21 @@ def urllib_transport(timeout: float = 30.0) -> Transport:
     return get
 
 
+# Responses that a task holds at once. Bodies are large, so they are passed on in
+# small parts, however many requests Spark hands to the task together.
+HELD_RESPONSES = 100
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), HELD_RESPONSES):
+            yield batch.iloc[start:start + HELD_RESPONSES]
+
+
 def _fetch_batches(base_url: str, threads: int, transport: Transport, keep: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for batch in batches:
+            for batch in _parts(batches):
                 records = batch.to_dict("records")
 
                 def one(record: dict) -> tuple:

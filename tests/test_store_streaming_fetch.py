@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -158,3 +159,12 @@ def test_replayed_counts_are_read_once(spark, scratch):
                                    "window_start timestamp, outcome string, responses bigint, batch bigint")
     counts.write.parquet(scratch + "/counts")
     assert [row.responses for row in outcome_totals(spark, scratch + "/counts").collect()] == [6]
+
+
+def test_fetcher_passes_responses_on_in_small_parts():
+    from quotaflow.sources.fetch import _fetch_batches
+    requests = pd.DataFrame({"request_id": [f"r{i}" for i in range(1050)]})
+    run = _fetch_batches("https://h/", 2, lambda url, row: (200, url, None), [])
+    parts = list(run(iter([requests])))
+    assert max(map(len, parts)) <= 100
+    assert [url for part in parts for url in part["body"]] == [f"https://h/r{i}" for i in range(1050)]
