@@ -136,6 +136,15 @@ def test_every_path_agrees_with_parser(spark, fragments):
         assert row["n"][0] == html_text_nodes(row["v"])
 
 
+def test_each_cell_is_searched_for_tags_once(spark):
+    from quotaflow.functions.html import TAG_PATTERN
+    from quotaflow.plans.responses import candidate_records
+    rows = spark.createDataFrame([], "response_id bigint, request_id string, fetched_at timestamp, row_index int, "
+                                     "cells array<string>")
+    plan = candidate_records(rows.where("row_index >= 0"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count(TAG_PATTERN) == len({cell for cell, _ in C.FIELD_POSITIONS.values()})
+
+
 def test_a_very_long_rowspan_fills_every_row():
     rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(65_600))
     names, found = first_table(f'<table><tr><th>A</th><th>B</th></tr><tr><td rowspan="99999">x</td><td>y</td></tr>{rows}</table>')
