@@ -9,9 +9,11 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from conftest import landing
-from quotaflow.plans.responses import payload_rows_of, raw_candidates_from, response_outcomes, response_outcomes_from
+from quotaflow.plans.responses import (current_payloads, payload_rows_of, raw_candidates_from, response_outcomes,
+                                       response_outcomes_from)
 from quotaflow.sources.landing import RESPONSES_SCHEMA
 
 T0 = dt.datetime(2023, 9, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -109,3 +111,19 @@ def test_bodies_are_not_decoded_before_the_chosen_ones_are_picked(spark):
     rows = payload_rows_of(payloads.join(chosen, "response_id"))
     assert "size(" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.response_id, r.row_index, r.cells) for r in rows.collect()] == [(0, 0, ["0"])]
+
+
+def test_current_responses_of_one_file_are_dealt_out_to_several_tasks(spark, scratch):
+    """The newest responses lie in the last file; taking candidates out of them isn't left to one task."""
+    df = frame(spark, [(f"r{i}", 200, body([row(name=f"CALON {i}")]), 0) for i in range(40)])
+    df.coalesce(1).write.parquet(f"{scratch}/responses")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        payloads = current_payloads(spark.read.parquet(f"{scratch}/responses"))
+        tasks = payloads.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(t["count"] for t in tasks) == 40
+    assert len(tasks) > 1 and max(t["count"] for t in tasks) < 30
