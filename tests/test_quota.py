@@ -2,10 +2,12 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import landing
 from quotaflow.operators.quota import required_count
-from quotaflow.plans.quota import quota_report_from
+from quotaflow.plans.quota import districts_without_lists, quota_report_from
 
 CANDIDATE_SCHEMA = "party string, tier string, district string, list_position bigint, name string, gender string"
 
@@ -57,3 +59,9 @@ def test_requirement_is_exact(spark):
             assert got[n] == float(exact)
     small = {r.n: r.q for r in df.where("n in (1,3,4,7,10)").select("n", required_count("n", "0.3").alias("q")).collect()}
     assert small == {1: 1.0, 3: 1.0, 4: 2.0, 7: 3.0, 10: 3.0}
+
+
+@pytest.mark.parametrize("job", [districts_without_lists])
+def test_candidates_are_taken_out_of_responses_once(spark, job):
+    plan = job(spark, landing("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") <= 1
