@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import landing
 from quotaflow.operators.quota import required_count
-from quotaflow.plans.quota import districts_without_lists, quota_report_from
+from quotaflow.plans.quota import districts_without_lists, quota_report_from, unmatched_label_suggestions
 
 CANDIDATE_SCHEMA = "party string, tier string, district string, list_position bigint, name string, gender string"
 
@@ -61,7 +61,7 @@ def test_requirement_is_exact(spark):
     assert small == {1: 1.0, 3: 1.0, 4: 2.0, 7: 3.0, 10: 3.0}
 
 
-@pytest.mark.parametrize("job", [districts_without_lists])
+@pytest.mark.parametrize("job", [districts_without_lists, unmatched_label_suggestions])
 def test_candidates_are_taken_out_of_responses_once(spark, job):
     plan = job(spark, landing("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate posexplode") <= 1
