@@ -60,6 +60,35 @@ def test_outcomes_of_unusual_bodies(spark, text, outcome):
     assert outcomes(spark, [("a", 200, text, 0)]) == {1: outcome}
 
 
+def test_ordinary_bodies_are_judged_without_making_variants(spark):
+    # Variants refuse repeated keys here, so a body that needs one is not_json.
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert outcomes(spark, [("a", 200, '{"draw": 1, "draw": 2, ' + body([row()])[1:], 0)]) == {1: "usable"}
+    finally:
+        spark.conf.set(setting, before)
+
+
+# Made up for this test: bodies that try to pass for one value, or hold the mark that follows a body.
+@pytest.mark.parametrize("text, outcome", [
+    ('{"data": [["x"]]}, {"mark": 7305918264}] [1', "not_json"), ('{"data": [["x"]]}, {"data": [["x"]]}', "not_json"),
+    ('{"data": [["x"]]}] [1', "not_json"), (body([row(name="7305918264")]), "usable"), ("{'data': [['x']]}", "not_json")])
+def test_only_a_single_value_is_usable(spark, text, outcome):
+    assert outcomes(spark, [("a", 200, text, 0)]) == {1: outcome}
+
+
+@pytest.mark.parametrize("text, fails", [('{"a": 1}', True), ('{"data": null}', True), ('{"data": "x"}', False)])
+def test_a_response_without_data_stops_the_extraction(spark, text, fails):
+    responses = frame(spark, [("a", 200, text, 0)])
+    if fails:
+        with pytest.raises(Exception, match="response without data for request a"):
+            raw_candidates_from(responses).collect()
+    else:
+        assert raw_candidates_from(responses).collect() == []
+
+
 def test_counting_does_not_skip_the_check(spark):
     for text in (body([row()[:5]]), '{"data": ["x"]}'):
         with pytest.raises((Py4JJavaError, PySparkException), match="request r"):
